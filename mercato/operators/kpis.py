@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import indicator, month_start, ratio
+from mercato.functions.columns import indicator, month_start, ratio, round_ratio_half_away
 
 KPI_COLUMNS = [
     "seller_id",
@@ -180,3 +180,20 @@ def monthly_seller_revenue(items: DataFrame) -> DataFrame:
         F.sum("rows").cast("long").alias("item_rows"),
         F.count(F.lit(1)).alias("order_count"),
     )
+
+
+def typed_kpis_from_measures(measures: DataFrame) -> DataFrame:
+    """Seller KPIs with every mean rounded half away from zero on its exact value:
+    price to cents, on-time rate to 4 decimals, delay and review score to 2."""
+    cents = (F.col("sum_price") * F.lit(100)).cast("long")
+    return measures.select(
+        "seller_id",
+        "seller_state",
+        "seller_city",
+        "order_count",
+        F.col("sum_total").alias("total_revenue"),
+        (round_ratio_half_away(cents, "n_price", 0) / F.lit(100)).cast("decimal(38,2)").alias("avg_item_price"),
+        round_ratio_half_away("n_on_time", "n_rows", 4).alias("on_time_rate"),
+        round_ratio_half_away("sum_delay", "n_delay", 2).alias("avg_delay_days"),
+        round_ratio_half_away("sum_score", "n_score", 2).alias("avg_review_score"),
+    )
