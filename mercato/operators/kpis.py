@@ -29,19 +29,25 @@ KPI_COLUMNS = [
 
 MONEY = "decimal(38,2)"
 
+# Sums and counts kept per (seller, order) and per seller.
+ORDER_MEASURES = [
+    "n_rows",
+    "n_on_time",
+    "sum_total",
+    "sum_price",
+    "n_price",
+    "sum_delay",
+    "n_delay",
+    "sum_score",
+    "n_score",
+]
 
-def seller_order_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per (seller_id, order_id): item rows with a known seller, summed.
 
-    Items are left-joined to the order's review score first; both sides are keyed by
-    ``order_id``, so the grouping by (seller_id, order_id) reuses the join's partitioning
-    and adds no exchange.
-    """
-    r = reviews.select("order_id", "review_score")
-    x = items.where(F.col("seller_id").isNotNull()).join(r, "order_id", "left")
-    return x.groupBy("seller_id", "order_id").agg(
+def order_measure_aggs() -> list:
+    """Aggregates of item rows (joined to their review score) behind every KPI."""
+    return [
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(indicator("delivered_on_time")).alias("n_on_time"),
+        F.sum(indicator("delivered_on_time")).cast("long").alias("n_on_time"),
         F.sum("item_total").alias("sum_total"),
         F.sum("price").alias("sum_price"),
         F.count("price").alias("n_price"),
@@ -49,35 +55,49 @@ def seller_order_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count("delivery_delay_days").alias("n_delay"),
         F.sum("review_score").cast("long").alias("sum_score"),
         F.count("review_score").alias("n_score"),
-    )
+    ]
+
+
+def seller_order_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per (seller_id, order_id): item rows with a known seller, summed.
+
+    Items are left-joined to the order's review score first; both sides are keyed by
+    ``order_id``, so the grouping by (seller_id, order_id) reuses the join's partitioning
+    and adds no exchange.
+    """
+    r = reviews.select("order_id", "review_score")
+    x = items.where(F.col("seller_id").isNotNull()).join(r, "order_id", "left")
+    return x.groupBy("seller_id", "order_id").agg(*order_measure_aggs())
 
 
 def seller_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller_id: distinct orders and the sums and counts behind every KPI."""
-    per_order = seller_order_measures(items, reviews)
-    return per_order.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_on_time").alias("n_on_time"),
-        F.sum("sum_total").alias("sum_total"),
-        F.sum("sum_price").alias("sum_price"),
-        F.sum("n_price").alias("n_price"),
-        F.sum("sum_delay").alias("sum_delay"),
-        F.sum("n_delay").alias("n_delay"),
-        F.sum("sum_score").alias("sum_score"),
-        F.sum("n_score").alias("n_score"),
-    )
+    return measures_by_seller(seller_order_measures(items, reviews))
 
 
 def seller_kpi_measures(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per (seller_id, seller_state, seller_city) of the seller dimension with items:
-    the KPI sums and counts. A seller row repeated ``m`` times repeats its items ``m``
-    times, so sums and counts scale by ``m`` while means and distinct orders do not."""
-    m = sellers.groupBy("seller_id", "seller_state", "seller_city").agg(
-        F.count(F.lit(1)).alias("_mult")
+    the KPI sums and counts."""
+    return measures_for_seller_rows(seller_measures(items, reviews), sellers)
+
+
+def measures_by_seller(per_order: DataFrame) -> DataFrame:
+    """Per seller_id sums of :func:`seller_order_measures` rows; each row is one order."""
+    return per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        *[F.sum(c).alias(c) for c in ORDER_MEASURES],
     )
-    s = seller_measures(items, reviews)
-    j = s.join(m, "seller_id", "inner")
+
+
+def measures_for_seller_rows(per_seller: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Attach per-seller measures to the seller dimension's rows.
+
+    A seller row repeated ``m`` times repeats its items ``m`` times, so sums and counts
+    scale by ``m`` while means and distinct orders do not. The join meets one row per
+    seller on each side, never the item rows.
+    """
+    m = sellers.groupBy("seller_id", "seller_state", "seller_city").agg(F.count(F.lit(1)).alias("_mult"))
+    j = per_seller.join(m, "seller_id", "inner")
     mult = F.col("_mult")
     return j.select(
         "seller_id",
@@ -86,13 +106,7 @@ def seller_kpi_measures(items: DataFrame, sellers: DataFrame, reviews: DataFrame
         F.col("order_count").cast("long").alias("order_count"),
         (F.col("sum_total") * mult).cast(MONEY).alias("sum_total"),
         (F.col("sum_price") * mult).cast(MONEY).alias("sum_price"),
-        (F.col("n_price") * mult).alias("n_price"),
-        (F.col("n_rows") * mult).alias("n_rows"),
-        (F.col("n_on_time") * mult).alias("n_on_time"),
-        (F.col("sum_delay") * mult).alias("sum_delay"),
-        (F.col("n_delay") * mult).alias("n_delay"),
-        (F.col("sum_score") * mult).alias("sum_score"),
-        (F.col("n_score") * mult).alias("n_score"),
+        *[(F.col(c) * mult).alias(c) for c in ORDER_MEASURES if c not in ("sum_total", "sum_price")],
     )
 
 
