@@ -32,14 +32,26 @@ def read_raw(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]
     return {n: read_raw_table(spark, root, n) for n in (names or RAW_DDL)}
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header row of a CSV file (reads only that row)."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+
+
+def missing_columns(spark: SparkSession, path: str, name: str) -> list[str]:
+    """Declared columns of raw table ``name`` that the CSV file's header lacks."""
+    header = set(csv_header(spark, path))
+    return [f.name for f in raw_schema(name).fields if f.name not in header]
+
+
 def read_csv_table(
     spark: SparkSession,
-    path: str,
+    path,
     name: str,
     multi_line: bool = True,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
 ) -> DataFrame:
-    """Read one raw CSV export with a header row into the declared types of ``name``.
+    """Read raw CSV exports (a path or a list of paths) with a header row into the
+    declared types of ``name``.
 
     Every field is read as text first and bound by header name, then cast: this keeps
     leading zeros of zip prefixes, ignores extra columns and accepts any column order.
