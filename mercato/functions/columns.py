@@ -13,6 +13,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal. Built from text, so the session and the Python
+    time zones cannot shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def calendar_days(start, end) -> Column:
     """Signed calendar days from ``start`` to ``end`` (dates of the timestamps).
 

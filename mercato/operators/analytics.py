@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import calendar_days, indicator, month_start, normalized_status, ratio
+from mercato.functions.columns import calendar_days, indicator, month_start, normalized_status, ntz_literal, ratio
 
 MONEY = "decimal(38,2)"
 
@@ -265,9 +265,8 @@ def conflicting_order_versions(order_headers: DataFrame) -> DataFrame:
 def overdue_open_orders(order_headers: DataFrame, as_of) -> DataFrame:
     """Orders never delivered, never cancelled or unavailable, whose latest promised
     date lies before ``as_of``; with the calendar days overdue."""
-    as_of_ts = F.lit(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))).cast(
-        "timestamp_ntz"
-    )
+    as_of_dt = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    as_of_ts = ntz_literal(as_of_dt)
     status = normalized_status("order_status")
     g = order_headers.groupBy("order_id").agg(
         F.count("order_delivered_customer_date").alias("n_delivered"),

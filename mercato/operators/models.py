@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import calendar_days
+from mercato.functions.columns import calendar_days, ntz_literal
 
 SEED = 17
 STATE_COLUMNS = ["customer_state", "seller_state"]
@@ -96,7 +96,7 @@ def order_features(
 
 
 def _split(df: DataFrame, cutoff: dt.datetime):
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     return df.where(F.col("purchased") < c), df.where(F.col("purchased") >= c)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import ntz_literal
 from mercato.plans import model_jobs as MJ
 from mercato.plans.inputs import Marketplace
 
@@ -31,7 +32,7 @@ def _auc(df, score_col):
 def test_late_delivery_model(spark, folder):
     feats, _ = _labels(spark, _root(folder))
     labelled = feats.where(F.col("late").isNotNull()).select("order_id", F.col("late").cast("double").alias("label"), "purchased")
-    later = labelled.where(F.col("purchased") >= F.lit(MJ.TRAINING_CUTOFF).cast("timestamp_ntz"))
+    later = labelled.where(F.col("purchased") >= ntz_literal(MJ.TRAINING_CUTOFF))
     scores = MJ.late_delivery_model(spark, _root(folder))
     assert scores.count() == scores.select("order_id").distinct().count() == later.count()
     assert scores.where((F.col("p_late") < 0) | (F.col("p_late") > 1)).count() == 0
@@ -51,7 +52,7 @@ def test_low_review_model(spark, folder):
 def test_delivery_days_model_beats_median(spark, folder):
     feats, _ = _labels(spark, _root(folder))
     known = feats.where(F.col("fulfillment_days").isNotNull())
-    cutoff = F.lit(MJ.TRAINING_CUTOFF).cast("timestamp_ntz")
+    cutoff = ntz_literal(MJ.TRAINING_CUTOFF)
     median = known.where(F.col("purchased") < cutoff).approxQuantile("fulfillment_days", [0.5], 0)[0]
     preds = MJ.delivery_days_model(spark, _root(folder)).join(known.select("order_id", "fulfillment_days"), "order_id")
     assert preds.count() == known.where(F.col("purchased") >= cutoff).count()
