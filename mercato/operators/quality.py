@@ -54,23 +54,47 @@ def orphan_keys(items: DataFrame, sellers: DataFrame, products: DataFrame) -> Da
     ).unionByName(orphan_count(items, products, "product_id").select(F.lit("product_id").alias("key_name"), "orphans"))
 
 
+def _checks_of(df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
+    """One aggregate over ``df`` computing every ``(check_name, expression)``, returned
+    as one ``(check_name, value)`` row per check."""
+    agg = df.agg(*[e.alias(f"_c{i}") for i, (_, e) in enumerate(checks)])
+    pairs = [F.struct(F.lit(name).alias("check_name"), F.col(f"_c{i}").cast("long").alias("value")) for i, (name, _) in enumerate(checks)]
+    return agg.select(F.explode(F.array(*pairs)).alias("c")).select("c.check_name", "c.value")
+
+
+def item_key_checks(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """Item rows, and item rows with a null or unknown seller or product, in one pass
+    over the item fact (the dimension sides are reduced to their distinct keys)."""
+    s = sellers.select("seller_id").where(F.col("seller_id").isNotNull()).distinct().withColumn("_seller_known", F.lit(1))
+    p = products.select("product_id").where(F.col("product_id").isNotNull()).distinct().withColumn("_product_known", F.lit(1))
+    x = items.select("seller_id", "product_id").join(s, "seller_id", "left").join(p, "product_id", "left")
+    return _checks_of(
+        x,
+        [
+            ("star_count:fact_order_items", F.count(F.lit(1))),
+            ("orphan_seller_id", F.count(F.lit(1)) - F.count("_seller_known")),
+            ("orphan_product_id", F.count(F.lit(1)) - F.count("_product_known")),
+        ],
+    )
+
+
 def quality_report(raw: dict[str, DataFrame], star: dict[str, DataFrame], raw_names, star_names) -> DataFrame:
     """Every build check as ``(check_name, value)``: raw counts, duplicate keys, star
-    counts and orphan keys."""
-    parts = [
-        row_counts({n: raw[n] for n in raw_names}).select(
-            F.concat(F.lit("raw_count:"), "table_name").alias("check_name"), F.col("row_count").alias("value")
-        ),
-        duplicate_keys(raw["order_headers"], raw["merchants"]).select(
-            F.concat(F.lit("duplicate_"), "key_name").alias("check_name"), F.col("duplicates").alias("value")
-        ),
-        row_counts({n: star[n] for n in star_names}).select(
-            F.concat(F.lit("star_count:"), "table_name").alias("check_name"), F.col("row_count").alias("value")
-        ),
-        orphan_keys(star["fact_order_items"], raw["merchants"], raw["products"]).select(
-            F.concat(F.lit("orphan_"), "key_name").alias("check_name"), F.col("orphans").alias("value")
-        ),
-    ]
+    counts and orphan keys. Checks over the same table share one aggregate, so each
+    table is scanned once."""
+    unique_keys = {"order_headers": "order_id", "merchants": "seller_id"}
+    parts = []
+    for name in raw_names:
+        checks = [(f"raw_count:{name}", F.count(F.lit(1)))]
+        if name in unique_keys:
+            key = unique_keys[name]
+            checks.append((f"duplicate_{key}", F.count(F.lit(1)) - F.count_distinct(key)))
+        parts.append(_checks_of(raw[name], checks))
+    for name in star_names:
+        if name == "fact_order_items":
+            parts.append(item_key_checks(star[name], raw["merchants"], raw["products"]))
+        else:
+            parts.append(_checks_of(star[name], [(f"star_count:{name}", F.count(F.lit(1)))]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -94,8 +94,14 @@ RECONCILED_TABLES = [
 ]
 
 
+_PARSED: dict[str, T.StructType] = {}
+
+
 def raw_schema(name: str) -> T.StructType:
-    return T._parse_datatype_string(RAW_DDL[name])
+    """Declared schema of raw export ``name`` (parsed once per process)."""
+    if name not in _PARSED:
+        _PARSED[name] = T.StructType.fromDDL(RAW_DDL[name])
+    return _PARSED[name]
 
 
 @dataclass(frozen=True)

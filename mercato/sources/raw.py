@@ -21,10 +21,11 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw export ``name`` stored as ``<root>/<name>.parquet``.
 
-    The declared schema is given to the reader, so no footer is read to infer it and
-    only the columns a query uses are scanned.
+    The declared schema is given to the reader, so no footer is read to infer it, the
+    columns come out in their declared types, and only the columns a query uses are
+    scanned.
     """
-    return conform_raw(spark.read.schema(raw_schema(name)).parquet(table_path(root, name)), name)
+    return spark.read.schema(raw_schema(name)).parquet(table_path(root, name))
 
 
 def read_raw(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
