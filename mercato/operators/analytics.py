@@ -317,3 +317,37 @@ def seller_cohort_activity(items: DataFrame) -> DataFrame:
     return cohort.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count_distinct("seller_id").alias("active_sellers")
     )
+
+
+def seller_delivery_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller and English category: item rows, late rows (delivered after the
+    promise or without one), on-time rate (undelivered counts as late) and mean delay.
+
+    ``products`` is ``dim_product``; items with a null seller or an unknown product drop
+    out, a null category is its own group. Items are reduced per (seller, product)
+    before the product join, so a hot product meets the dimension as one row per seller.
+    """
+    late = F.when(F.col("delivered_on_time") == F.lit(False), 1).otherwise(0)
+    per_product = items.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "product_id").agg(
+        _count().alias("n_rows"),
+        F.sum(indicator("delivered_on_time")).cast("long").alias("n_on_time"),
+        F.sum(late).cast("long").alias("n_late"),
+        F.sum("delivery_delay_days").cast("long").alias("sum_delay"),
+        F.count("delivery_delay_days").alias("n_delay"),
+    )
+    j = per_product.join(products.select("product_id", "category_english"), "product_id", "inner")
+    g = j.groupBy("seller_id", "category_english").agg(
+        F.sum("n_rows").cast("long").alias("item_rows"),
+        F.sum("n_late").cast("long").alias("late_rows"),
+        F.sum("n_on_time").alias("n_on_time"),
+        F.sum("sum_delay").alias("sum_delay"),
+        F.sum("n_delay").alias("n_delay"),
+    )
+    return g.select(
+        "seller_id",
+        "category_english",
+        "item_rows",
+        "late_rows",
+        ratio("n_on_time", "item_rows").alias("on_time_rate"),
+        ratio("sum_delay", "n_delay").alias("avg_delay_days"),
+    )

@@ -178,6 +178,24 @@ FROM cohorts GROUP BY 1, 2
 )
 
 
+SELLER_DELIVERY_BY_CATEGORY_SQL = with_star("""
+SELECT i.seller_id, p.category_english,
+       COUNT(*) AS item_rows,
+       SUM(CASE WHEN i.delivered_on_time = FALSE THEN 1 ELSE 0 END) AS late_rows,
+       CAST(SUM(CASE WHEN i.delivered_on_time THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS on_time_rate,
+       AVG(i.delivery_delay_days) AS avg_delay_days
+FROM fact_order_items i JOIN dim_product p ON i.product_id = p.product_id
+WHERE i.seller_id IS NOT NULL
+GROUP BY i.seller_id, p.category_english
+""")
+
+
+def seller_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """On-time performance of each seller per English product category."""
+    m = Marketplace(spark, root)
+    return A.seller_delivery_by_category(m.fact_order_items, m.dim_product)
+
+
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = Marketplace(spark, root)
     return A.category_revenue(m.fact_order_items, m.dim_product)

@@ -189,9 +189,4 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 19 build checks in one ``(check_name, value)`` table."""
     m = Marketplace(spark, root)
-    return quality.quality_report(
-        m.raw_tables(list(m.raw_tables(COUNTED_RAW_TABLES)) + ["category_names"]),
-        m.star_tables(),
-        COUNTED_RAW_TABLES,
-        STAR_TABLES,
-    )
+    return quality.quality_report(m.raw_tables(COUNTED_RAW_TABLES), m.star_tables(), COUNTED_RAW_TABLES, STAR_TABLES)

@@ -26,6 +26,7 @@ CASES = {
     "seller_rank_in_state": (AJ.seller_rank_in_state, AJ.SELLER_RANK_IN_STATE_SQL),
     "seller_shipping_sla": (AJ.seller_shipping_sla, AJ.SELLER_SHIPPING_SLA_SQL),
     "seller_cohort_activity": (AJ.seller_cohort_activity, AJ.SELLER_COHORT_ACTIVITY_SQL),
+    "seller_delivery_by_category": (AJ.seller_delivery_by_category, AJ.SELLER_DELIVERY_BY_CATEGORY_SQL),
 }
 
 
