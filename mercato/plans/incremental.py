@@ -40,12 +40,8 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_or_none(spark, path)
-
-
 def merged_batches(spark: SparkSession, root: str) -> set[int]:
-    ledger = _read(spark, _path(root, "ledger"))
+    ledger = read_or_none(spark, _path(root, "ledger"))
     return set() if ledger is None else {r[0] for r in ledger.select("batch_id").collect()}
 
 

@@ -8,7 +8,6 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.operators import kpis as K
 from mercato.operators import layout as L
