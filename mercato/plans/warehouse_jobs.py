@@ -84,6 +84,35 @@ FROM k
 )
 
 
+def _violations_sql(name: str) -> str:
+    """SQL listing every broken constraint of star or rollup table ``name``."""
+    spec = WAREHOUSE[name]
+    key = spec.key
+    parts = [
+        f"SELECT '{name}' AS table_name, 'null_key' AS reason, CAST({key} AS VARCHAR) AS row_key, "
+        f"'{key}' AS column_name FROM {name} WHERE {key} IS NULL"
+    ]
+    for col, sql_type in spec.columns:
+        t = sql_type.lower()
+        cond = None
+        if col in spec.lengths:
+            cond, reason = f"length({col}) > {spec.lengths[col]}", "too_long"
+        elif t.startswith("decimal("):
+            p, sc = (int(x) for x in t[len("decimal(") : -1].split(","))
+            cond, reason = f"abs(round(CAST({col} AS DECIMAL(38,12)), {sc})) >= {10 ** (p - sc)}", "overflow"
+        if cond:
+            parts.append(
+                f"SELECT '{name}', '{reason}', CAST({key} AS VARCHAR), '{col}' FROM {name} WHERE {cond}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+BAD_ROW_QUARANTINE_SQL = with_star(
+    "\nUNION ALL\n".join(_violations_sql(n) for n in STAR_TABLES + ["seller_kpis"]),
+    seller_kpis=SELLER_KPIS_BODY,
+)
+
+
 def _fresh_database(spark: SparkSession, job: str) -> tuple[str, str]:
     folder = run_folder(spark, job)
     db = f"{job}_{uuid.uuid4().hex[:10]}"

@@ -22,6 +22,7 @@ CASES = {
     "bucketed_join": (WJ.bucketed_join, WJ.BUCKETED_JOIN_SQL),
     "sorted_layout": (WJ.sorted_layout, WJ.SORTED_LAYOUT_SQL),
     "shuffled_layout": (WJ.shuffled_layout, WJ.SHUFFLED_LAYOUT_SQL),
+    "bad_row_quarantine": (WJ.bad_row_quarantine, WJ.BAD_ROW_QUARANTINE_SQL),
 }
 
 
