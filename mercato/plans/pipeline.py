@@ -73,8 +73,7 @@ def star_schema_build(
     report.checks += _log_rows("check", pre.collect())
 
     tables = build_star_tables(raw)
-    for name in STAR_TABLES:
-        staging.write_table(tables[name], out_root, name)
+    counts = {name: staging.write_table_counted(tables[name], out_root, name) for name in STAR_TABLES}
     written = {n: staging.read_table(spark, out_root, n) for n in STAR_TABLES}
 
     post = quality.orphan_keys(written["fact_order_items"], raw["merchants"], raw["products"]).select(
@@ -86,7 +85,7 @@ def star_schema_build(
         snap = {SNAPSHOT_RAW_NAMES[n]: raw[n] for n in SNAPSHOT_RAW_NAMES}
         snap.update(written)
         staging.export_snapshot(spark, snap, snapshot_root)
-    return quality.row_counts(written)
+    return staging.counts_frame(spark, counts)
 
 
 def seller_kpi_rollup(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.session import table_path
 
@@ -19,6 +21,19 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     return path
 
 
+def write_table_counted(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> int:
+    """Write ``df`` like :func:`write_table` and return the rows written, observed
+    during the write itself, so the table is not read again to count it."""
+    obs = Observation(f"rows-{name}-{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(table_path(root, name))
+    return int(obs.get["rows"])
+
+
+def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str = "table_name") -> DataFrame:
+    """``(table_name, row_count)`` rows from counts already known on the driver."""
+    return spark.createDataFrame(list(counts.items()), f"{name_col} string, row_count bigint")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the staged Parquet table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
@@ -84,16 +99,9 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
     """Write every table as Parquet under ``root`` and a manifest beside them.
 
     The manifest has one row per table: name, schema as DDL text and the rows written
-    (counted from the written files). Returns the manifest as stored.
+    (observed while writing). Returns the manifest as stored.
     """
-    counts = []
-    for name, df in tables.items():
-        write_table(df, root, name)
-        counts.append(
-            read_table(spark, root, name)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), F.lit(schema_ddl(df)).alias("schema_ddl"), "row_count")
-        )
-    manifest = reduce(DataFrame.unionByName, counts).coalesce(1)
+    rows = [(name, schema_ddl(df), write_table_counted(df, root, name)) for name, df in tables.items()]
+    manifest = spark.createDataFrame(rows, "table_name string, schema_ddl string, row_count bigint").coalesce(1)
     write_table(manifest, root, "_manifest")
     return read_table(spark, root, "_manifest")
