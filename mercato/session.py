@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (running totals per seller and day, per seller and order) grows
+    # with the data; RocksDB keeps it off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
