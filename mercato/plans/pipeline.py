@@ -52,6 +52,7 @@ def star_schema_build(
     out_root: str,
     snapshot_root: str | None = None,
     report: BuildReport | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Build and stage the star schema.
 
@@ -59,7 +60,8 @@ def star_schema_build(
     duplicate keys, writes the four dimensions and four facts under ``out_root``
     (replacing earlier output), reports orphan keys over the written item fact, and,
     when ``snapshot_root`` is given, snapshots raw and star tables with a manifest.
-    Returns ``(table_name, row_count)`` of the written tables.
+    With ``strict``, duplicate or orphan keys fail the build (after the checks are
+    reported). Returns ``(table_name, row_count)`` of the written tables.
     """
     report = report if report is not None else BuildReport()
     raw = read_raw(spark, raw_root)
@@ -80,6 +82,10 @@ def star_schema_build(
         F.concat(F.lit("orphan_"), "key_name").alias("check_name"), F.col("orphans").alias("value")
     )
     report.checks += _log_rows("check", post.collect())
+    if strict:
+        bad = [c for c in report.checks if c["check_name"].startswith(("duplicate_", "orphan_")) and c["value"]]
+        if bad:
+            raise AssertionError(f"data-quality checks failed: {bad}")
 
     if snapshot_root:
         snap = {SNAPSHOT_RAW_NAMES[n]: raw[n] for n in SNAPSHOT_RAW_NAMES}
@@ -135,6 +141,7 @@ def run_pipeline(
     location: str | None = None,
     resume: bool = True,
     report: BuildReport | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The whole flow in one call; returns the load reconciliation
     ``(table_name, staged_count, loaded_count, matches)``.
@@ -150,7 +157,7 @@ def run_pipeline(
         spark, snapshot_root, "_manifest"
     )
     if not done:
-        star_schema_build(spark, raw_root, staged_root, snapshot_root, report)
+        star_schema_build(spark, raw_root, staged_root, snapshot_root, report, strict)
     if not (resume and staging.is_committed(spark, staged_root, "seller_kpis")):
         seller_kpi_rollup(spark, staged_root, report)
     loaded = warehouse_load(spark, staged_root, database, location)

@@ -36,3 +36,18 @@ def test_rollup_rerun_replaces(spark, sf0001):
     P.star_schema_build(spark, sf0001, out)
     first = _rows(P.seller_kpi_rollup(spark, out))
     assert _rows(P.seller_kpi_rollup(spark, out)) == first
+
+
+def test_strict_build_fails_on_orphans(spark, tmp_path):
+    import pytest
+
+    from tests import golden
+
+    raw_root = str(tmp_path / "raw")
+    for name, df in golden.raw_tables(spark).items():
+        df.write.parquet(f"{raw_root}/{name}.parquet")
+    report = P.BuildReport()
+    P.star_schema_build(spark, raw_root, str(tmp_path / "lenient"), report=report)
+    assert {c["check_name"]: c["value"] for c in report.checks}["orphan_seller_id"] == 1
+    with pytest.raises(AssertionError):
+        P.star_schema_build(spark, raw_root, str(tmp_path / "strict"), strict=True)

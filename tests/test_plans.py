@@ -62,3 +62,21 @@ def test_answers_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert os.path.isdir(sf001)
+
+
+def test_rollup_shuffles_items_once_when_nothing_is_broadcast(spark, sf001):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = plan_text(RJ.seller_kpis_table(spark, sf001))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    exchanges = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    keys = [line.split("hashpartitioning(")[1].split("#")[0] for line in exchanges]
+    # Lines, orders and reviews each move once by order id; the per-(seller, order)
+    # sums reuse that partitioning; only per-seller partial sums move by seller id.
+    assert keys.count("order_id") == 3
+    assert not any("order_id" in line and "seller_id" in line for line in exchanges)
+    assert "seller_id" in keys
