@@ -27,11 +27,20 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "mercato", master: str | None = None, conf: dict | None = None):
-    """Create (or get) a session with the settings above; ``conf`` overrides them."""
+    """Create (or get) a session with the settings above; ``conf`` overrides them.
+
+    Settings already given at submit time win over the defaults here.
+    """
+    from pyspark import SparkConf
+
+    submitted = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    for k, v in DEFAULT_CONF.items():
+        if not submitted.contains(k):
+            builder = builder.config(k, v)
+    for k, v in (conf or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     checkpoint_root(spark)

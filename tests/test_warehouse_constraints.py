@@ -14,6 +14,7 @@ from mercato.sources import warehouse as wh
 
 
 def _sellers(spark, rows):
+    """Seller rows made up for the tests."""
     return spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
 
 
@@ -42,6 +43,18 @@ def test_conform_refuses_decimal_overflow(spark):
         wh.conform(df, WAREHOUSE["fact_payments"]).collect()
 
 
+def test_conform_refuses_price_overflow(spark):
+    # A made-up line whose price does not fit decimal(10,2).
+    df = spark.createDataFrame(
+        [("o1", 1, "p1", "s1", Decimal("100000000.00"), Decimal("1.00"), Decimal("100000001.00"), None, None, None)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price decimal(12,2), "
+        "freight_value decimal(10,2), item_total decimal(12,2), purchase_date date, delivered_on_time boolean, "
+        "delivery_delay_days int",
+    )
+    with pytest.raises(PySparkException):
+        wh.conform(df, WAREHOUSE["fact_order_items"]).collect()
+
+
 def test_quarantine_lists_every_broken_rule(spark):
     df = _sellers(
         spark,
