@@ -21,6 +21,16 @@ def _count():
     return F.count(F.lit(1))
 
 
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of ``df``, hash-partitioned by ``key``.
+
+    The rows move once, by ``key``; deduplication and a following join or grouping on
+    ``key`` then need no further exchange. Meant for keys that hold only a few rows
+    each (order and customer ids), where splitting a hot key is never needed.
+    """
+    return df.repartition(key).dropDuplicates()
+
+
 def item_measures_by(items: DataFrame, keys: list) -> DataFrame:
     """Item rows reduced per ``keys``: rows, on-time rows, revenue and delay sums."""
     return items.groupBy(*keys).agg(
@@ -64,8 +74,8 @@ def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_state_of_orders(order_headers: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Distinct (order_id, customer_state) through the per-order customer key."""
-    o = order_headers.select("order_id", "customer_id").distinct()
-    c = shoppers.select("customer_id", "customer_state").distinct()
+    o = distinct_by_key(order_headers.select("order_id", "customer_id"), "customer_id")
+    c = distinct_by_key(shoppers.select("customer_id", "customer_state"), "customer_id")
     return o.join(c, "customer_id", "inner").select("order_id", "customer_state")
 
 
@@ -147,8 +157,8 @@ def seller_state_summary(items: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def customer_repeat_purchases(order_headers: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per person (``customer_unique_id``): orders, first and last purchase, repeat flag."""
-    o = order_headers.select("order_id", "customer_id", "order_purchase_timestamp").distinct()
-    c = shoppers.select("customer_id", "customer_unique_id").distinct()
+    o = distinct_by_key(order_headers.select("order_id", "customer_id", "order_purchase_timestamp"), "customer_id")
+    c = distinct_by_key(shoppers.select("customer_id", "customer_unique_id"), "customer_id")
     j = o.join(c, "customer_id", "inner")
     per_order = j.groupBy("customer_unique_id", "order_id").agg(
         F.min("order_purchase_timestamp").alias("first"), F.max("order_purchase_timestamp").alias("last")
@@ -163,32 +173,21 @@ def payment_mismatch_orders(order_lines: DataFrame, order_payments: DataFrame, t
     """Orders whose distinct payments and distinct lines differ by more than
     ``tolerance``, or that have only one side.
 
-    Both sides are reduced per order and stacked, then grouped once: a union and one
-    aggregation instead of a full outer join.
+    Each side is deduplicated and summed per order after moving once by ``order_id``;
+    the two per-order tables are then co-partitioned, so the full outer join between
+    them adds no exchange.
     """
-    lines = order_lines.distinct().select(
-        "order_id",
-        (F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)")) + F.col("freight_value")).alias("items_v"),
-        F.lit(None).cast("decimal(11,2)").alias("paid_v"),
-        F.lit(1).alias("is_line"),
-        F.lit(0).alias("is_payment"),
-    )
-    pays = order_payments.distinct().select(
-        "order_id",
-        F.lit(None).cast("decimal(11,2)").alias("items_v"),
-        F.col("payment_value").cast("decimal(11,2)").alias("paid_v"),
-        F.lit(0).alias("is_line"),
-        F.lit(1).alias("is_payment"),
-    )
-    g = lines.unionByName(pays).groupBy("order_id").agg(
-        F.sum("items_v").alias("items_value"),
-        F.sum("paid_v").alias("paid_value"),
-        F.sum("is_line").alias("n_lines"),
-        F.sum("is_payment").alias("n_payments"),
-    )
-    items_value = F.when(F.col("n_lines") > 0, F.col("items_value")).cast(MONEY)
-    paid_value = F.when(F.col("n_payments") > 0, F.col("paid_value")).cast(MONEY)
-    out = g.select(
+    zero = F.lit(0).cast("decimal(10,2)")
+    lines = (
+        distinct_by_key(order_lines, "order_id")
+        .groupBy("order_id")
+        .agg(F.sum(F.coalesce(F.col("price"), zero) + F.col("freight_value")).alias("items_value"))
+    )
+    pays = distinct_by_key(order_payments, "order_id").groupBy("order_id").agg(F.sum("payment_value").alias("paid_value"))
+    j = lines.join(pays, "order_id", "full")
+    items_value = F.col("items_value").cast(MONEY)
+    paid_value = F.col("paid_value").cast(MONEY)
+    out = j.select(
         "order_id",
         items_value.alias("items_value"),
         paid_value.alias("paid_value"),
@@ -225,7 +224,7 @@ def delivery_delay_histogram(orders: DataFrame) -> DataFrame:
 def seller_review_distribution(order_lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller and review score: distinct reviewed orders. ``reviews`` is
     ``fact_reviews``; lines whose order has no header still count."""
-    pairs = order_lines.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    pairs = distinct_by_key(order_lines.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id"), "order_id")
     j = pairs.join(reviews.select("order_id", "review_score"), "order_id", "inner")
     return j.groupBy("seller_id", "review_score").agg(F.count_distinct("order_id").alias("orders"))
 
@@ -291,11 +290,12 @@ def seller_rank_in_state(kpis: DataFrame, top: int = 3) -> DataFrame:
 
 def seller_shipping_sla(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Per seller: lines handed to the carrier and how many after the shipping limit."""
-    lines = order_lines.where(F.col("seller_id").isNotNull()).distinct()
-    carrier = (
-        order_headers.select("order_id", "order_delivered_carrier_date")
-        .where(F.col("order_delivered_carrier_date").isNotNull())
-        .distinct()
+    lines = distinct_by_key(order_lines.where(F.col("seller_id").isNotNull()), "order_id")
+    carrier = distinct_by_key(
+        order_headers.select("order_id", "order_delivered_carrier_date").where(
+            F.col("order_delivered_carrier_date").isNotNull()
+        ),
+        "order_id",
     )
     j = lines.join(carrier, "order_id", "inner")
     late = F.when(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date"), 1).otherwise(0)
