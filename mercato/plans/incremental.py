@@ -47,11 +47,13 @@ def merged_batches(spark: SparkSession, root: str) -> set[int]:
 
 def _replace_all_rows_of_key(keys: list[str]):
     """Merge keeping, per key, every row written by the latest batch (a seller with two
-    city spellings keeps both rollup rows)."""
+    city spellings keeps both rollup rows). Rollup rows are unique, so exact copies,
+    which a replayed batch leaves behind, collapse to one."""
 
     def merge(df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*keys)
-        return df.withColumn("_max", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_max")).drop("_max")
+        latest = df.withColumn("_max", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_max")).drop("_max")
+        return latest.dropDuplicates()
 
     return merge
 
