@@ -66,7 +66,9 @@ def upsert_batch(
     if current is not None:
         stacked = current.where(F.col(BUCKET).isin(touched)).unionByName(tagged)
     merged = merge(stacked)
-    stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
+    # One staging table per target, replaced by every batch: storage stays bounded and
+    # a replayed batch stages the same rows again.
+    stage = f"{staging_root.rstrip('/')}/merged"
     merged.write.mode("overwrite").parquet(stage)
     (
         spark.read.parquet(stage)
