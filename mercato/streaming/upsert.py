@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 BATCH = "_batch"
+# Tasks (and so files) each bucket is written by; spreads a large bucket over several
+# writers instead of one.
+WRITERS_PER_BUCKET = 4
 
 
 def bucket_of(keys: list[str], buckets: int):
@@ -70,9 +73,10 @@ def upsert_batch(
     # a replayed batch stages the same rows again.
     stage = f"{staging_root.rstrip('/')}/merged"
     merged.write.mode("overwrite").parquet(stage)
+    spread = F.pmod(F.xxhash64(*keys, F.lit("writer")), F.lit(WRITERS_PER_BUCKET))
     (
         spark.read.parquet(stage)
-        .repartition(BUCKET)
+        .repartition(F.col(BUCKET), spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
