@@ -23,6 +23,8 @@ from mercato.operators import star
 from mercato.streaming.upsert import BATCH, BUCKET, latest_version_per_key, read_or_none, upsert_batch
 
 BATCHED_RAW = ["order_headers", "order_lines", "order_payments", "order_reviews"]
+# Hash buckets of the keyed tables; on a cluster choose about one bucket per few
+# hundred MB of the largest keyed table.
 BUCKETS = 16
 
 
@@ -73,9 +75,11 @@ def write_dimensions(root: str, merchants: DataFrame, products: DataFrame, categ
     star.dim_customer(shoppers).write.mode("overwrite").parquet(_path(root, "dim_customer"))
 
 
-def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: int) -> bool:
+def merge_batch(
+    spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: int, buckets: int = BUCKETS
+) -> bool:
     """Merge one batch of the four order exports. Returns False when the batch was
-    already merged (nothing is done)."""
+    already merged (nothing is done). ``buckets`` must stay the same for a ``root``."""
     if batch_id in merged_batches(spark, root):
         return False
     raw_paths = {n: _path(root, f"raw/{n}") for n in BATCHED_RAW}
@@ -100,7 +104,7 @@ def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], bat
     # Review fact: touched orders recomputed from their kept review and the batch.
     new_reviews = raw_new["order_reviews"].select("order_id", "review_score", "review_creation_date")
     upsert_batch(
-        spark, new_reviews, batch_id, _path(root, "fact_reviews"), _path(root, "staging/fact_reviews"), ["order_id"], BUCKETS, _latest_review
+        spark, new_reviews, batch_id, _path(root, "fact_reviews"), _path(root, "staging/fact_reviews"), ["order_id"], buckets, _latest_review
     )
     reviews_all = spark.read.parquet(_path(root, "fact_reviews")).drop(BUCKET, BATCH)
 
@@ -109,7 +113,7 @@ def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], bat
     all_payments = spark.read.parquet(raw_paths["order_payments"]).drop(BATCH)
     pay_rows = star.fact_payments(all_payments.join(paid, "order_id", "left_semi"))
     upsert_batch(
-        spark, pay_rows, batch_id, _path(root, "fact_payments"), _path(root, "staging/fact_payments"), ["order_id"], BUCKETS,
+        spark, pay_rows, batch_id, _path(root, "fact_payments"), _path(root, "staging/fact_payments"), ["order_id"], buckets,
         latest_version_per_key(["order_id"]),
     )
 
@@ -118,7 +122,7 @@ def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], bat
     touched_items = items_all.join(touched_orders, "order_id", "left_semi")
     pairs = K.seller_order_measures(touched_items, reviews_all)
     upsert_batch(
-        spark, pairs, batch_id, _path(root, "seller_orders"), _path(root, "staging/seller_orders"), ["seller_id", "order_id"], BUCKETS,
+        spark, pairs, batch_id, _path(root, "seller_orders"), _path(root, "staging/seller_orders"), ["seller_id", "order_id"], buckets,
         latest_version_per_key(["seller_id", "order_id"]),
     )
 
@@ -129,7 +133,7 @@ def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], bat
     sellers = spark.read.parquet(_path(root, "dim_seller"))
     rollup = K.kpis_from_measures(K.measures_for_seller_rows(per_seller, sellers))
     upsert_batch(
-        spark, rollup, batch_id, _path(root, "seller_kpis"), _path(root, "staging/seller_kpis"), ["seller_id"], BUCKETS,
+        spark, rollup, batch_id, _path(root, "seller_kpis"), _path(root, "staging/seller_kpis"), ["seller_id"], buckets,
         _replace_all_rows_of_key(["seller_id"]),
     )
 
