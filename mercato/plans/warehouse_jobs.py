@@ -251,7 +251,7 @@ def sorted_layout(spark: SparkSession, root: str, lo: dt.date = RANGE_LO, hi: dt
     query over the rewritten table; the date filter is pushed into the scan."""
     out = run_folder(spark, "sorted_layout")
     items = Marketplace(spark, root).fact_order_items
-    staging.write_table(L.cluster_by(items, "purchase_date", _layout_partitions(spark)), out, "fact_order_items")
+    staging.write_table(L.cluster_by(items, "purchase_date", _layout_partitions(spark), "order_id"), out, "fact_order_items")
     return K.revenue_by_seller(staging.read_table(spark, out, "fact_order_items"), lo, hi)
 
 
@@ -273,7 +273,7 @@ def layout_skip_report(
     out = run_folder(spark, "layout_skip_report")
     items = Marketplace(spark, root).fact_order_items
     n = _layout_partitions(spark)
-    staging.write_table(L.cluster_by(items, "purchase_date", n), out, "sorted")
+    staging.write_table(L.cluster_by(items, "purchase_date", n, "order_id"), out, "sorted")
     staging.write_table(L.shuffle_rows(items, seed, n), out, "shuffled")
     return L.skip_report(spark, f"{out}/sorted.parquet", "purchase_date", lo, hi, "sorted").unionByName(
         L.skip_report(spark, f"{out}/shuffled.parquet", "purchase_date", lo, hi, "shuffled")

@@ -7,6 +7,8 @@ import contextlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from mercato.operators import kpis as K
 from mercato.operators import layout as L
 from mercato.plans import report_jobs as RJ
@@ -80,3 +82,19 @@ def test_rollup_shuffles_items_once_when_nothing_is_broadcast(spark, sf001):
     assert keys.count("order_id") == 3
     assert not any("order_id" in line and "seller_id" in line for line in exchanges)
     assert "seller_id" in keys
+
+
+def test_sorted_files_do_not_overlap_except_at_boundaries(spark, sf001, tmp_path):
+    items = Marketplace(spark, sf001).fact_order_items
+    out = str(tmp_path / "sorted-check")
+    L.cluster_by(items, "purchase_date", 8, "order_id").write.parquet(out)
+    ranges = (
+        spark.read.parquet(out)
+        .groupBy(F.col("_metadata.file_path"))
+        .agg(F.min("purchase_date").alias("lo"), F.max("purchase_date").alias("hi"))
+        .orderBy("lo", "hi")
+        .collect()
+    )
+    assert len(ranges) > 1
+    for a, b in zip(ranges, ranges[1:]):
+        assert a["hi"] <= b["lo"]
