@@ -218,7 +218,9 @@ WAREHOUSE: dict[str, WarehouseTable] = {
                 "delivered_on_time boolean",
                 "delivery_delay_days int",
             ],
-            "seller_id",
+            # Bucketed by order like the other facts: fact-to-fact joins stay
+            # co-located and one seller holding many lines cannot fill one bucket.
+            "order_id",
             "purchase_date",
         ),
         _tbl(

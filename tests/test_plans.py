@@ -98,3 +98,24 @@ def test_sorted_files_do_not_overlap_except_at_boundaries(spark, sf001, tmp_path
     assert len(ranges) > 1
     for a, b in zip(ranges, ranges[1:]):
         assert a["hi"] <= b["lo"]
+
+
+def test_loaded_facts_join_without_exchange(spark, sf0001):
+    import uuid
+
+    from mercato.plans import pipeline as P
+    from mercato.session import run_folder
+
+    out = run_folder(spark, "loaded-facts-plan")
+    P.star_schema_build(spark, sf0001, f"{out}/staged")
+    P.seller_kpi_rollup(spark, f"{out}/staged")
+    db = f"plan_test_{uuid.uuid4().hex[:8]}"
+    P.warehouse_load(spark, f"{out}/staged", db, f"{out}/catalog")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        items, orders = spark.table(f"{db}.fact_order_items"), spark.table(f"{db}.fact_orders")
+        plan = plan_text(items.join(orders.select("order_id", "order_status"), "order_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
