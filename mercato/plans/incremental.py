@@ -14,13 +14,12 @@ twice, or merging again after a failure part way, leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.operators import kpis as K
 from mercato.operators import star
-from mercato.streaming.upsert import BATCH, BUCKET, latest_version_per_key, read_or_none, upsert_batch
+from mercato.streaming.upsert import BATCH, BUCKET, ensure_table, latest_version_per_key, upsert_batch
 
 BATCHED_RAW = ["order_headers", "order_lines", "order_payments", "order_reviews"]
 # Hash buckets of the keyed tables; on a cluster choose about one bucket per few
@@ -42,9 +41,12 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+LEDGER_SCHEMA = "batch_id long"
+
+
 def merged_batches(spark: SparkSession, root: str) -> set[int]:
-    ledger = read_or_none(spark, _path(root, "ledger"))
-    return set() if ledger is None else {r[0] for r in ledger.select("batch_id").collect()}
+    ledger = ensure_table(spark, _path(root, "ledger"), LEDGER_SCHEMA)
+    return {r[0] for r in ledger.select("batch_id").collect()}
 
 
 def _replace_all_rows_of_key(keys: list[str]):
@@ -137,13 +139,10 @@ def merge_batch(
         _replace_all_rows_of_key(["seller_id"]),
     )
 
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_path(root, "ledger"))
+    spark.createDataFrame([(batch_id,)], LEDGER_SCHEMA).write.mode("append").parquet(_path(root, "ledger"))
     return True
 
 
 def read_seller_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The refreshed seller rollup."""
-    try:
-        return spark.read.parquet(_path(root, "seller_kpis")).drop(BUCKET, BATCH).select(*K.KPI_COLUMNS)
-    except AnalysisException:
-        raise LookupError(f"no rollup under {root}") from None
+    return spark.read.parquet(_path(root, "seller_kpis")).drop(BUCKET, BATCH).select(*K.KPI_COLUMNS)

@@ -21,6 +21,7 @@ from mercato.schemas import COUNTED_RAW_TABLES, RECONCILED_TABLES, SNAPSHOT_RAW_
 from mercato.sources import staging
 from mercato.sources import warehouse as wh
 from mercato.sources.raw import read_raw
+from mercato.streaming.upsert import ensure_table
 
 log = logging.getLogger("mercato.pipeline")
 
@@ -133,6 +134,14 @@ def staged_counts(spark: SparkSession, staged_root: str, names) -> DataFrame:
     return quality.row_counts({n: staging.read_table(spark, staged_root, n) for n in names})
 
 
+# Steps of a run that finished; a resumed run skips them.
+PROGRESS_SCHEMA = "step string"
+
+
+def _record(spark: SparkSession, progress_path: str, step: str) -> None:
+    spark.createDataFrame([(step,)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+
+
 def run_pipeline(
     spark: SparkSession,
     raw_root: str,
@@ -146,19 +155,21 @@ def run_pipeline(
     """The whole flow in one call; returns the load reconciliation
     ``(table_name, staged_count, loaded_count, matches)``.
 
-    With ``resume``, a step whose output tables all committed in an earlier, stopped
-    run is not repeated; every step overwrites, so the end state equals one
-    uninterrupted run.
+    With ``resume``, a step recorded as finished in ``<out_root>/_progress`` by an
+    earlier, stopped run is not repeated; every step overwrites its tables, so the end
+    state equals one uninterrupted run.
     """
     staged_root = f"{out_root.rstrip('/')}/staged"
     snapshot_root = f"{out_root.rstrip('/')}/snapshot"
+    progress_path = f"{out_root.rstrip('/')}/_progress"
     report = report if report is not None else BuildReport()
-    done = resume and all(staging.is_committed(spark, staged_root, n) for n in STAR_TABLES) and staging.is_committed(
-        spark, snapshot_root, "_manifest"
-    )
-    if not done:
+    progress = ensure_table(spark, progress_path, PROGRESS_SCHEMA)
+    done = {r["step"] for r in progress.collect()} if resume else set()
+    if "star" not in done:
         star_schema_build(spark, raw_root, staged_root, snapshot_root, report, strict)
-    if not (resume and staging.is_committed(spark, staged_root, "seller_kpis")):
+        _record(spark, progress_path, "star")
+    if "rollup" not in done:
         seller_kpi_rollup(spark, staged_root, report)
+        _record(spark, progress_path, "rollup")
     loaded = warehouse_load(spark, staged_root, database, location)
     return wh.reconcile(staged_counts(spark, staged_root, RECONCILED_TABLES), loaded)

@@ -6,7 +6,6 @@ from functools import reduce
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +38,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def is_committed(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the staged table exists and its write committed (the job commit
-    leaves a ``_SUCCESS`` marker only after every task's files are in place)."""
-    try:
-        spark.read.format("text").load(table_path(root, name) + "/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Create or replace the catalog table ``name`` from ``df``.
 

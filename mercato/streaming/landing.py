@@ -10,12 +10,13 @@ a restarted job neither read a file twice nor skip one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.schemas import raw_schema
 from mercato.sources.raw import missing_columns, read_csv_table
+from mercato.streaming.upsert import ensure_table
 
 BATCH = "_batch"
 REJECT_SCHEMA = "path string, reason string, _batch long"
@@ -78,15 +79,10 @@ def ingest_landing_zone(
 
 def read_landed(spark: SparkSession, table_path: str, name: str) -> DataFrame:
     """Rows of the raw table built by :func:`ingest_landing_zone` (empty if none yet)."""
-    try:
-        return spark.read.parquet(table_path).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], raw_schema(name))
+    schema = T.StructType([*raw_schema(name).fields, T.StructField(BATCH, T.LongType())])
+    return ensure_table(spark, table_path, schema, BATCH).drop(BATCH)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Files set aside by :func:`ingest_landing_zone`, with the reason."""
-    try:
-        return spark.read.parquet(rejects_path)
-    except AnalysisException:
-        return spark.createDataFrame([], REJECT_SCHEMA)
+    return ensure_table(spark, rejects_path, REJECT_SCHEMA, BATCH)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +25,14 @@ def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> DataFrame:
+    """Create the Parquet table at ``path`` if absent (appending no rows changes an
+    existing one not at all) and return it read with ``schema``."""
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_version_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -64,10 +65,8 @@ def upsert_batch(
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = read_or_none(spark, table_path)
-    stacked = tagged
-    if current is not None:
-        stacked = current.where(F.col(BUCKET).isin(touched)).unionByName(tagged)
+    current = ensure_table(spark, table_path, tagged.schema, BUCKET)
+    stacked = current.where(F.col(BUCKET).isin(touched)).unionByName(tagged)
     merged = merge(stacked)
     # One staging table per target, replaced by every batch: storage stays bounded and
     # a replayed batch stages the same rows again.

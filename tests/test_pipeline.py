@@ -6,7 +6,6 @@ import uuid
 
 from mercato.plans import pipeline as P
 from mercato.session import run_folder
-from mercato.sources import staging
 
 
 def _rows(df):
@@ -22,7 +21,7 @@ def test_resume_after_stop_gives_the_same_result(spark, sf0001):
     # A run stopped after staging the star tables, then started again.
     stopped = f"{whole}/b"
     P.star_schema_build(spark, sf0001, f"{stopped}/staged", f"{stopped}/snapshot")
-    assert not staging.is_committed(spark, f"{stopped}/staged", "seller_kpis")
+    P._record(spark, f"{stopped}/_progress", "star")
     db2 = f"pipeline_test_{uuid.uuid4().hex[:8]}"
     assert _rows(P.run_pipeline(spark, sf0001, stopped, db2, f"{whole}/b-catalog")) == expected
 
