@@ -2,8 +2,8 @@
 
 Every step reads what the previous step wrote, so lineage is cut at each staged table
 and a failed step can be rerun alone. Writes replace earlier output, and a rerun of
-:func:`run_pipeline` with ``resume=True`` skips steps whose tables already committed,
-so a run stopped part way and started again ends with the same tables.
+:func:`run_pipeline` with ``resume=True`` skips the steps its progress table records as
+finished, so a run stopped part way and started again ends with the same tables.
 """
 
 from __future__ import annotations
