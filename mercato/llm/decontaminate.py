@@ -79,34 +79,45 @@ def _count_seeds(seeds: Seeds):
     return run
 
 
-def _align_documents(seeds: Seeds, ids: list[int], items: list[np.ndarray], least: float):
+class Aligner:
+    """Aligns the texts of a column with the items that share a seed with them."""
+
+    def __init__(self, seeds: Seeds, ids: list[int], items: list[np.ndarray], least: float):
+        self.seeds, self.ids, self.items, self.least = seeds, ids, items, least
+
+    def rows(self, column: pa.Array) -> list[tuple[int, int, float, int, int]]:
+        """(text, item id, score, begin, end) of each place that reaches ``least``."""
+        words = WordReader(PUNCTUATION, lower=True).read(column)
+        runs = window_hashes(words.hashes, SEED_WORDS)
+        at, owner = self.seeds.find(runs), _inside(words, len(runs))
+        at = at[owner[at] >= 0]
+        first = np.searchsorted(self.seeds.hashes, runs[at])
+        times = np.searchsorted(self.seeds.hashes, runs[at], side="right") - first
+        pick = np.repeat(np.arange(len(at)), times)
+        entry = np.arange(len(pick)) - np.repeat(np.cumsum(times) - times, times) + first[pick]
+        begin = at[pick] - self.seeds.places[entry]
+        hits = set(zip(owner[at[pick]].tolist(), self.seeds.items[entry].tolist(), begin.tolist(), strict=True))
+        found, done = {}, {}
+        for text, one, start in sorted(hits):
+            # Seeds of one copy point to nearly the same start; it is aligned once.
+            mine, item = words.of(text), self.items[one]
+            start -= int(words.bounds[text])
+            if start < done.get((text, one), start):
+                continue
+            margin = len(item) // 4 + SEED_WORDS
+            done[text, one] = start + margin
+            low, high = max(0, start - margin), min(len(mine), start + len(item) + 2 * margin)
+            score, end = align(item, mine[low:high])
+            if score >= self.least * len(item):
+                _, length = align(item[::-1], mine[low : low + end][::-1])
+                found[text, one, end + low] = (text, self.ids[one], score / len(item), low + end - length, low + end)
+        return list(found.values())
+
+
+def _reported(aligner: Aligner):
     def run(batches):
-        reader = WordReader(PUNCTUATION, lower=True)
         for batch in batches:
-            words = reader.read(batch.column("text"))
-            runs = window_hashes(words.hashes, SEED_WORDS)
-            at, owner = seeds.find(runs), _inside(words, len(runs))
-            at = at[owner[at] >= 0]
-            # Each place where an item would begin, once for each stretch of its length.
-            first = np.searchsorted(seeds.hashes, runs[at])
-            last = np.searchsorted(seeds.hashes, runs[at], side="right")
-            pick = np.repeat(np.arange(len(at)), last - first)
-            entry = np.arange(len(pick)) - np.repeat(np.cumsum(last - first) - (last - first), last - first) + first[pick]
-            item, begin = seeds.items[entry], at[pick] - seeds.places[entry]
-            rows, done = [], {}
-            for doc, one, start in sorted(set(zip(owner[at[pick]].tolist(), item.tolist(), begin.tolist(), strict=True))):
-                mine, size = words.of(doc), len(items[one])
-                start -= int(words.bounds[doc])
-                if start < done.get((doc, one), -(1 << 60)):
-                    continue
-                margin = size // 4 + SEED_WORDS
-                low, high = max(0, start - margin), min(len(mine), start + size + 2 * margin)
-                score, end = align(items[one], mine[low:high])
-                done[doc, one] = start + margin
-                if score >= least * size:
-                    back, length = align(items[one][::-1], mine[low : low + end][::-1])
-                    rows.append((doc, ids[one], score / size, low + end - length, low + end))
-            rows = list({(r[0], r[1], r[4]): r for r in sorted(rows, key=lambda r: r[2])}.values())
+            rows = aligner.rows(batch.column("text"))
             docs = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
             kinds = (pa.int64(), pa.float64(), pa.int64(), pa.int64())
             rest = [pa.array([r[i + 1] for r in rows], k) for i, k in enumerate(kinds)]
@@ -115,6 +126,16 @@ def _align_documents(seeds: Seeds, ids: list[int], items: list[np.ndarray], leas
     return run
 
 
+def _dropped(aligner: Aligner):
+    def run(batches):
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            keep[[r[0] for r in aligner.rows(batch.column("text"))]] = False
+            yield batch.filter(pa.array(keep))
+
+    return run
+
+
 def _blocks(benchmark: DataFrame):
     """The benchmark's items in blocks that hold about BLOCK_CHARACTERS each."""
     size = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
@@ -127,33 +148,47 @@ def _blocks(benchmark: DataFrame):
             yield [k[0] for k in kept], [k[1] for k in kept]
 
 
-def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
-    """Places in documents that align with a benchmark item.
-
-    ``docs`` needs doc_id (long) and text, ``benchmark`` item_id (long) and text. Words are
-    runs of letters and digits, A-Z folded. Returns (doc_id, item_id, score, begin, end): the
-    alignment score over the item's words (1 is a full copy), at least ``least``, and the
-    word range in the document. Null and empty texts hold nothing. Items under five words are left out:
-    they can't be told from chance.
-    """
-    docs = docs.select("doc_id", "text")
-    schema = "doc_id long, item_id long, score double, begin long, end long"
-    found = docs.sparkSession.createDataFrame([], schema)
+def _aligners(docs: DataFrame, benchmark: DataFrame, least: float):
+    """An aligner for each block of the benchmark, with the seeds that are rare in ``docs``."""
+    docs = docs.select("text")
     for ids, items in _blocks(benchmark):
         runs = [window_hashes(w, SEED_WORDS) for w in items]
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        place = np.concatenate([np.arange(len(r)) for r in runs])
-        every = Seeds(np.concatenate(runs), owner, place)
+        every = Seeds(np.concatenate(runs), owner, np.concatenate([np.arange(len(r)) for r in runs]))
         counts = docs.mapInArrow(_count_seeds(every), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
         known = {r.seed: r.n for r in counts.collect()}
-        rare = [
-            np.argsort([known.get(h, 0) for h in r.view(np.int64).tolist()], kind="stable")[: max(1, int(np.ceil(len(r) * SEED_SHARE)))]
-            for r in runs
-        ]
+        rare = []
+        for r in runs:
+            documents = [known.get(h, 0) for h in r.view(np.int64).tolist()]
+            rare.append(np.argsort(documents, kind="stable")[: int(np.ceil(len(r) * SEED_SHARE))])
         seeds = Seeds(
             np.concatenate([r[k] for r, k in zip(runs, rare, strict=True)]),
             np.repeat(np.arange(len(runs)), [len(k) for k in rare]),
             np.concatenate(rare),
         )
-        found = found.union(docs.mapInArrow(_align_documents(seeds, ids, items, least), schema))
+        yield Aligner(seeds, ids, items, least)
+
+
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
+    """Places in documents that align with a benchmark item.
+
+    ``docs`` needs doc_id (long) and text, ``benchmark`` item_id (long) and text. Words are
+    runs of letters and digits, A-Z folded. Returns (doc_id, item_id, score, begin, end):
+    the alignment score over the item's words (1 is a full copy), at least ``least``, and
+    the word range in the document. Null and empty texts hold nothing. Items under five
+    words are left out: they can't be told from chance.
+    """
+    docs = docs.select("doc_id", "text")
+    schema = "doc_id long, item_id long, score double, begin long, end long"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for aligner in _aligners(docs, benchmark, least):
+        found = found.union(docs.mapInArrow(_reported(aligner), schema))
     return found
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no benchmark item."""
+    kept = docs
+    for aligner in _aligners(docs, benchmark, least):
+        kept = kept.mapInArrow(_dropped(aligner), docs.schema)
+    return kept

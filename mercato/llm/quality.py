@@ -128,16 +128,29 @@ def _encoded(batches):
         )
 
 
+def _scores(model: FactorisationMachine, batches):
+    """Batches of at most 1000 rows with the scores of their texts."""
+    reader = WordReader(lower=False)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            f = Features(reader.read(part.column("text")))
+            margin, _ = model.margin(f.index, f.value, f.bounds, model.scaled(f.statistics))
+            yield part, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+
+
 def _scored(model: FactorisationMachine):
     def run(batches):
-        reader = WordReader(lower=False)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                f = Features(reader.read(part.column("text")))
-                margin, _ = model.margin(f.index, f.value, f.bounds, model.scaled(f.statistics))
-                score = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
+        for part, score in _scores(model, batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
+
+    return run
+
+
+def _accepted(model: FactorisationMachine):
+    def run(batches):
+        for part, score in _scores(model, batches):
+            yield part.filter(pa.array(score >= ACCEPT))
 
     return run
 
@@ -169,6 +182,16 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
+def _trained(docs: DataFrame, labels: DataFrame, sample_rows: int) -> FactorisationMachine:
+    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return train(docs, known, sample_rows)
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts score 0.7 or more."""
+    return docs.mapInArrow(_accepted(_trained(docs, labels, sample_rows)), docs.schema)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> DataFrame:
     """Score every text from 0 to 1; higher means that label 1 is likelier.
 
@@ -176,8 +199,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000)
     at. Returns (doc_id, held_out, score, predicted): predicted is 1 from a score of 0.7.
     Null texts are scored as empty ones.
     """
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    model = train(docs, known, sample_rows)
+    model = _trained(docs, labels, sample_rows)
     scored = docs.select("doc_id", "text").mapInArrow(_scored(model), "doc_id long, score double")
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.fm_index import earliest_owner
@@ -139,8 +139,8 @@ def _keep(batches):
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept_text"],
+            [batch.column("row"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+            names=["row", "n_words", "n_removed", "kept_text"],
         )
 
 
@@ -188,15 +188,33 @@ def repeated_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     return found.union(rest).union(copies)
 
 
+def _removed(docs: DataFrame, row: Column, window: int) -> DataFrame:
+    """(row, n_words, n_removed, kept_text), where ``row`` is any struct of columns."""
+    ranges = repeated_ranges(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    texts = docs.select("doc_id", "text", row.alias("row")).join(ranges, "doc_id", "left").select("row", "text", "ranges")
+    kind = texts.schema["row"].dataType.simpleString()
+    return texts.mapInArrow(_keep, f"row {kind}, n_words long, n_removed long, kept_text string")
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove from each text the words of runs that an earlier document also holds.
 
-    Words are runs of bytes other than ASCII white space, compared unchanged. Returns
-    (doc_id, n_words, n_removed, kept_text), the kept words joined by one space. Null
-    and empty texts have no words. Repeats inside one document stay.
+    Words are runs of bytes other than ASCII white space, compared unchanged. ``docs``
+    needs doc_id (long, unique) and text. Returns (doc_id, n_words, n_removed, kept_text),
+    the kept words joined by one space. Null and empty texts have no words. Repeats inside
+    one document stay.
     """
-    ranges = repeated_ranges(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    return (
-        docs.select("doc_id", "text").join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
-        .mapInArrow(_keep, "doc_id long, n_words long, n_removed long, kept_text string")
-    )
+    found = _removed(docs, F.struct("doc_id"), window)
+    return found.select("row.doc_id", "n_words", "n_removed", "kept_text")
+
+
+def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut from their texts.
+
+    Texts that lose nothing stay as they are; rows that lose all their words go. Other
+    columns are kept.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    found = _removed(docs, F.struct(*others, "text"), window).where("n_removed = 0 or n_removed < n_words")
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
