@@ -1,7 +1,7 @@
 """Find training documents that hold benchmark items, also paraphrased or edited.
 
-Every item is cut into runs of five words. The runs found in the fewest documents are its
-seeds. A document with a seed is aligned with the item around that place by the
+Every item is cut into runs of five words. Its seeds are the rare ones among them, not the
+turns of phrase that far more documents hold than the rest of the item. A document with a seed is aligned with the item around that place by the
 Smith-Waterman algorithm on words, which allows changed, missing and added words.
 Documents never move: the benchmark goes to them, in blocks of bounded size.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from mercato.llm.words import WordReader, window_hashes
 
 SEED_WORDS = 5
-# Share of an item's runs, rarest first, that serve as seeds.
-SEED_SHARE = 0.5
+# A run is no seed if it stands in more than so many times the documents that hold the
+# item's median run. At least half of the runs that occur at all are seeds.
+COMMON_TIMES = 10
 BLOCK_CHARACTERS = 16_000_000
 MATCH, MISMATCH, GAP = 1.0, 0.6, 0.6
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -159,8 +160,9 @@ def _aligners(docs: DataFrame, benchmark: DataFrame, least: float):
         known = {r.seed: r.n for r in counts.collect()}
         rare = []
         for r in runs:
-            documents = [known.get(h, 0) for h in r.view(np.int64).tolist()]
-            rare.append(np.argsort(documents, kind="stable")[: int(np.ceil(len(r) * SEED_SHARE))])
+            documents = np.array([known.get(h, 0) for h in r.view(np.int64).tolist()])
+            usual = np.median(documents[documents > 0]) if documents.any() else 0
+            rare.append(np.flatnonzero(documents <= COMMON_TIMES * usual))
         seeds = Seeds(
             np.concatenate([r[k] for r, k in zip(runs, rare, strict=True)]),
             np.repeat(np.arange(len(runs)), [len(k) for k in rare]),
