@@ -8,22 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import analytics as A
 from mercato.plans.inputs import Marketplace
-from mercato.plans.report_jobs import SELLER_KPIS_BODY
 from mercato.plans.star_jobs import with_star
 
 # Reference day of the overdue-orders report.
 OVERDUE_AS_OF = dt.datetime(2023, 7, 1)
 
-CATEGORY_REVENUE_SQL = with_star("""
-SELECT p.category_english,
-       CAST(SUM(i.item_total) AS DECIMAL(38,2)) AS revenue,
-       COUNT(*) AS item_rows,
-       COUNT(DISTINCT i.order_id) AS order_count,
-       CAST(SUM(CASE WHEN i.item_total IS NOT NULL THEN i.freight_value END) AS DOUBLE)
-         / NULLIF(CAST(SUM(i.item_total) AS DOUBLE), 0) AS avg_freight_share
-FROM fact_order_items i JOIN dim_product p ON i.product_id = p.product_id
-GROUP BY p.category_english
-""")
 
 SELLER_CUSTOMER_STATE_FLOWS_SQL = with_star("""
 SELECT m.seller_state, c.customer_state,
@@ -144,15 +133,6 @@ HAVING COUNT(order_delivered_customer_date) = 0
    AND MAX(order_estimated_delivery_date) < TIMESTAMP '{OVERDUE_AS_OF}'
 """
 
-SELLER_RANK_IN_STATE_SQL = with_star(
-    """
-SELECT * FROM (
-  SELECT seller_id, seller_state, seller_city, total_revenue,
-         CAST(rank() OVER (PARTITION BY seller_state ORDER BY total_revenue DESC NULLS LAST) AS INT) AS state_rank
-  FROM seller_kpis) WHERE state_rank <= 3
-""",
-    seller_kpis=SELLER_KPIS_BODY,
-)
 
 SELLER_SHIPPING_SLA_SQL = """
 SELECT l.seller_id, COUNT(*) AS handed_lines,
@@ -178,18 +158,6 @@ FROM cohorts GROUP BY 1, 2
 )
 
 
-SELLER_DELIVERY_BY_CATEGORY_SQL = with_star("""
-SELECT i.seller_id, p.category_english,
-       COUNT(*) AS item_rows,
-       SUM(CASE WHEN i.delivered_on_time = FALSE THEN 1 ELSE 0 END) AS late_rows,
-       CAST(SUM(CASE WHEN i.delivered_on_time THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS on_time_rate,
-       AVG(i.delivery_delay_days) AS avg_delay_days
-FROM fact_order_items i JOIN dim_product p ON i.product_id = p.product_id
-WHERE i.seller_id IS NOT NULL
-GROUP BY i.seller_id, p.category_english
-""")
-
-
 def seller_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
     """On-time performance of each seller per English product category."""
     m = Marketplace(spark, root)

@@ -4,8 +4,8 @@ seller rollup instead of rebuilding them.
 Layout under ``root``: a raw zone (``raw/<export>``) and the two append-only facts
 (``fact_orders``, ``fact_order_items``) partitioned by batch; keyed tables
 (``fact_reviews``, ``fact_payments``, the per-(seller, order) KPI sums and
-``seller_kpis``) stored in hash buckets of their key and upserted bucket by bucket;
-dimensions written once; and a ledger of merged batch ids.
+``seller_kpis``) whose batches hold the keys that changed;
+dimensions written once; the calendar; and a ledger of merged batch ids.
 
 Every step of a merge either replaces its batch's own partition or recomputes the keys
 it touches from the raw zone, and the ledger entry is written last. So merging a batch
@@ -14,33 +14,37 @@ twice, or merging again after a failure part way, leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import kpis as K
 from mercato.operators import star
-from mercato.streaming.upsert import BATCH, BUCKET, ensure_table, latest_version_per_key, upsert_batch
+from mercato.streaming.jobs import latest_review
+from mercato.streaming.upsert import (
+    BATCH,
+    create_keyed_table,
+    ensure_table,
+    latest_rows_of_key,
+    latest_version_per_key,
+    read_keyed_table,
+    upsert_batch,
+)
+from mercato.streaming.upsert import write_batch as _write_partition
 
 BATCHED_RAW = ["order_headers", "order_lines", "order_payments", "order_reviews"]
-# Hash buckets of the keyed tables; on a cluster choose about one bucket per few
-# hundred MB of the largest keyed table.
-BUCKETS = 16
+# How the kept rows of each keyed table are picked.
+PICKS = {
+    "fact_reviews": latest_review,
+    "fact_payments": latest_version_per_key(["order_id"]),
+    "seller_orders": latest_version_per_key(["seller_id", "order_id"]),
+    "seller_kpis": latest_rows_of_key(["seller_id"]),
+}
 
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
 LEDGER_SCHEMA = "batch_id long"
 
 
@@ -49,25 +53,12 @@ def merged_batches(spark: SparkSession, root: str) -> set[int]:
     return {r[0] for r in ledger.select("batch_id").collect()}
 
 
-def _replace_all_rows_of_key(keys: list[str]):
-    """Merge keeping, per key, every row written by the latest batch (a seller with two
-    city spellings keeps both rollup rows). Rollup rows are unique, so exact copies,
-    which a replayed batch leaves behind, collapse to one."""
-
-    def merge(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys)
-        latest = df.withColumn("_max", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_max")).drop("_max")
-        return latest.dropDuplicates()
-
-    return merge
-
-
-def _latest_review(df: DataFrame) -> DataFrame:
-    return star.latest_per_key(
-        df,
-        ["order_id"],
-        [F.col("review_creation_date").desc_nulls_last(), F.col("review_score").desc_nulls_last(), F.col(BATCH).desc()],
-    )
+def _upsert(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Add a batch to the keyed table ``name`` and return the table's kept rows."""
+    path, spark = _path(root, name), df.sparkSession
+    create_keyed_table(spark, path, df.schema)
+    upsert_batch(df, path, batch_id)
+    return read_keyed_table(spark, path, df.schema, PICKS[name]).drop(BATCH)
 
 
 def write_dimensions(root: str, merchants: DataFrame, products: DataFrame, category_names: DataFrame, shoppers: DataFrame) -> None:
@@ -77,11 +68,9 @@ def write_dimensions(root: str, merchants: DataFrame, products: DataFrame, categ
     star.dim_customer(shoppers).write.mode("overwrite").parquet(_path(root, "dim_customer"))
 
 
-def merge_batch(
-    spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: int, buckets: int = BUCKETS
-) -> bool:
+def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], batch_id: int) -> bool:
     """Merge one batch of the four order exports. Returns False when the batch was
-    already merged (nothing is done). ``buckets`` must stay the same for a ``root``."""
+    already merged (nothing is done)."""
     if batch_id in merged_batches(spark, root):
         return False
     raw_paths = {n: _path(root, f"raw/{n}") for n in BATCHED_RAW}
@@ -103,41 +92,29 @@ def merge_batch(
     items_all = spark.read.parquet(_path(root, "fact_order_items")).drop(BATCH)
     items_new = spark.read.parquet(_path(root, "fact_order_items")).where(F.col(BATCH) == batch_id).drop(BATCH)
 
-    # Review fact: touched orders recomputed from their kept review and the batch.
+    star.dim_date(spark.read.parquet(raw_paths["order_headers"])).write.mode("overwrite").parquet(_path(root, "dim_date"))
+
+    # Review fact: the batch's reviews compete with the kept ones.
     new_reviews = raw_new["order_reviews"].select("order_id", "review_score", "review_creation_date")
-    upsert_batch(
-        spark, new_reviews, batch_id, _path(root, "fact_reviews"), _path(root, "staging/fact_reviews"), ["order_id"], buckets, _latest_review
-    )
-    reviews_all = spark.read.parquet(_path(root, "fact_reviews")).drop(BUCKET, BATCH)
+    reviews_all = _upsert(new_reviews, root, "fact_reviews", batch_id)
 
     # Payment fact: touched orders re-summed over every batch of payments.
     paid = raw_new["order_payments"].select("order_id").distinct()
     all_payments = spark.read.parquet(raw_paths["order_payments"]).drop(BATCH)
-    pay_rows = star.fact_payments(all_payments.join(paid, "order_id", "left_semi"))
-    upsert_batch(
-        spark, pay_rows, batch_id, _path(root, "fact_payments"), _path(root, "staging/fact_payments"), ["order_id"], buckets,
-        latest_version_per_key(["order_id"]),
-    )
+    _upsert(star.fact_payments(all_payments.join(paid, "order_id", "left_semi")), root, "fact_payments", batch_id)
 
     # Per-(seller, order) sums of every order whose items or review changed.
     touched_orders = items_new.select("order_id").unionByName(new_reviews.select("order_id")).distinct()
     touched_items = items_all.join(touched_orders, "order_id", "left_semi")
-    pairs = K.seller_order_measures(touched_items, reviews_all)
-    upsert_batch(
-        spark, pairs, batch_id, _path(root, "seller_orders"), _path(root, "staging/seller_orders"), ["seller_id", "order_id"], buckets,
-        latest_version_per_key(["seller_id", "order_id"]),
-    )
+    all_pairs = _upsert(K.seller_order_measures(touched_items, reviews_all), root, "seller_orders", batch_id)
 
-    # Rollup rows of the affected sellers only.
-    affected = pairs.select("seller_id").distinct()
-    all_pairs = spark.read.parquet(_path(root, "seller_orders")).drop(BUCKET, BATCH)
-    per_seller = K.measures_by_seller(all_pairs.join(affected, "seller_id", "left_semi"))
+    # Rollup rows of the affected sellers only. Pairs are summed where they are read,
+    # before sellers meet, so a large seller is no single task's work.
+    written = spark.read.parquet(_path(root, "seller_orders/batches"))
+    affected = written.where(F.col(BATCH) == batch_id).select("seller_id").distinct()
+    per_seller = K.measures_by_seller(all_pairs).join(affected, "seller_id", "left_semi")
     sellers = spark.read.parquet(_path(root, "dim_seller"))
-    rollup = K.kpis_from_measures(K.measures_for_seller_rows(per_seller, sellers))
-    upsert_batch(
-        spark, rollup, batch_id, _path(root, "seller_kpis"), _path(root, "staging/seller_kpis"), ["seller_id"], buckets,
-        _replace_all_rows_of_key(["seller_id"]),
-    )
+    _upsert(K.kpis_from_measures(K.measures_for_seller_rows(per_seller, sellers)), root, "seller_kpis", batch_id)
 
     spark.createDataFrame([(batch_id,)], LEDGER_SCHEMA).write.mode("append").parquet(_path(root, "ledger"))
     return True
@@ -145,4 +122,6 @@ def merge_batch(
 
 def read_seller_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The refreshed seller rollup."""
-    return spark.read.parquet(_path(root, "seller_kpis")).drop(BUCKET, BATCH).select(*K.KPI_COLUMNS)
+    path = _path(root, "seller_kpis")
+    schema = spark.read.parquet(f"{path}/batches").drop(BATCH).schema
+    return read_keyed_table(spark, path, schema, PICKS["seller_kpis"]).select(*K.KPI_COLUMNS)

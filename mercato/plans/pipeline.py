@@ -122,11 +122,17 @@ def warehouse_load(
 ) -> DataFrame:
     """Create the namespace and nine typed tables, load the staged tables into them
     (refusing null keys, over-long text and overflow) and return
-    ``(table_name, row_count)`` of every loaded table except the calendar."""
-    if mode == "overwrite":
-        wh.create_tables(spark, database, location=location, buckets=buckets)
+    ``(table_name, row_count)`` of every loaded table except the calendar.
+
+    Overwriting loads new tables first and puts them in place once all nine are filled,
+    so a refused load leaves the earlier tables as they were."""
+    suffix = "__loading" if mode == "overwrite" else ""
+    if suffix:
+        wh.create_tables(spark, database, location=location, buckets=buckets, suffix=suffix)
     for name in WAREHOUSE:
-        wh.load_table(staging.read_table(spark, staged_root, name), database, name, mode)
+        wh.load_table(staging.read_table(spark, staged_root, name), database, name, mode, suffix)
+    if suffix:
+        wh.swap_in(spark, database, WAREHOUSE, suffix)
     return wh.loaded_counts(spark, database, RECONCILED_TABLES)
 
 
@@ -151,6 +157,7 @@ def run_pipeline(
     resume: bool = True,
     report: BuildReport | None = None,
     strict: bool = False,
+    buckets: int = wh.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """The whole flow in one call; returns the load reconciliation
     ``(table_name, staged_count, loaded_count, matches)``.
@@ -171,5 +178,7 @@ def run_pipeline(
     if "rollup" not in done:
         seller_kpi_rollup(spark, staged_root, report)
         _record(spark, progress_path, "rollup")
-    loaded = warehouse_load(spark, staged_root, database, location)
+    loaded = warehouse_load(spark, staged_root, database, location, buckets)
+    # The run is complete: the next one starts anew and reads the raw exports again.
+    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("overwrite").parquet(progress_path)
     return wh.reconcile(staged_counts(spark, staged_root, RECONCILED_TABLES), loaded)

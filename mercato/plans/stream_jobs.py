@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans.report_jobs import SELLER_KPIS_SQL
 from mercato.plans.star_jobs import FACT_ORDERS_SQL, FACT_REVIEWS_SQL, with_star
 from mercato.session import run_folder
 from mercato.streaming import jobs as S
@@ -17,7 +16,6 @@ from mercato.streaming import jobs as S
 # Final tables of the streams, stated over the whole exports.
 STREAM_FACT_ORDERS_SQL = FACT_ORDERS_SQL
 STREAM_LATEST_REVIEW_SQL = FACT_REVIEWS_SQL
-STREAM_SELLER_KPIS_SQL = SELLER_KPIS_SQL
 STREAM_DAILY_SELLER_REVENUE_SQL = with_star("""
 SELECT seller_id, purchase_date, CAST(SUM(item_total) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS item_rows
 FROM fact_order_items GROUP BY seller_id, purchase_date
@@ -26,38 +24,32 @@ FROM fact_order_items GROUP BY seller_id, purchase_date
 
 def stream_fact_orders(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_fact_orders")
-    return S.stream_fact_orders(spark, S.stream_table(spark, root, "order_headers"), f"{out}/table", f"{out}/checkpoint")
+    S.stream_fact_orders(S.stream_table(spark, root, "order_headers"), f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
 
 
 def stream_latest_review(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_review")
-    return S.stream_latest_review(spark, S.stream_table(spark, root, "order_reviews"), out, f"{out}/checkpoint")
+    S.stream_latest_review(S.stream_table(spark, root, "order_reviews"), f"{out}/table", f"{out}/checkpoint")
+    return S.read_latest_review(spark, f"{out}/table")
 
 
 def stream_daily_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_daily_seller_revenue")
-    return S.stream_daily_seller_revenue(
-        spark,
-        S.stream_table(spark, root, "order_lines"),
-        S.static_table(spark, root, "order_headers"),
-        out,
-        f"{out}/checkpoint",
-    )
+    lines, orders = S.stream_table(spark, root, "order_lines"), S.static_table(spark, root, "order_headers")
+    S.stream_daily_seller_revenue(lines, orders, f"{out}/table", f"{out}/checkpoint")
+    return S.read_daily_seller_revenue(spark, f"{out}/table")
 
 
 def stream_seller_kpis(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_seller_kpis")
-    return S.stream_seller_kpis(
-        spark,
-        S.stream_table(spark, root, "order_lines"),
-        S.static_table(spark, root, "order_headers"),
-        S.static_table(spark, root, "order_reviews"),
-        S.static_table(spark, root, "merchants"),
-        out,
-        f"{out}/checkpoint",
-    )
+    lines, orders = S.stream_table(spark, root, "order_lines"), S.static_table(spark, root, "order_headers")
+    reviews = S.static_table(spark, root, "order_reviews")
+    S.stream_seller_kpis(lines, orders, reviews, f"{out}/table", f"{out}/checkpoint")
+    return S.read_stream_seller_kpis(spark, f"{out}/table", S.static_table(spark, root, "merchants"))
 
 
 def stream_hourly_orders_watermark(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_hourly_orders_watermark")
-    return S.stream_hourly_orders(spark, S.stream_table(spark, root, "order_headers"), f"{out}/table", f"{out}/checkpoint")
+    S.stream_hourly_orders(S.stream_table(spark, root, "order_headers"), f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")

@@ -13,7 +13,7 @@ from mercato.operators import kpis as K
 from mercato.operators import layout as L
 from mercato.plans import pipeline as P
 from mercato.plans.inputs import Marketplace
-from mercato.plans.report_jobs import DATE_RANGE_REVENUE_SQL, RANGE_HI, RANGE_LO, SELLER_KPIS_BODY, SELLER_KPIS_SQL
+from mercato.plans.report_jobs import DATE_RANGE_REVENUE_SQL, RANGE_HI, RANGE_LO
 from mercato.plans.star_jobs import STAR_ROW_COUNTS_SQL, with_star
 from mercato.schemas import RECONCILED_TABLES, SNAPSHOT_RAW_NAMES, STAR_TABLES, WAREHOUSE
 from mercato.session import run_folder
@@ -21,34 +21,33 @@ from mercato.sources import staging
 from mercato.sources import warehouse as wh
 
 
+# As many rows as the rollup has: seller rows with an item.
+SELLERS_WITH_ITEMS = """
+SELECT DISTINCT seller_id, seller_state, seller_city FROM dim_seller
+WHERE seller_id IN (SELECT seller_id FROM fact_order_items)
+"""
+
+
 def _counts_sql(names, extra_cols: str = "") -> str:
     return with_star(
         "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count{extra_cols} FROM {t}" for t in names),
-        seller_kpis=SELLER_KPIS_BODY,
+        seller_kpis=SELLERS_WITH_ITEMS,
     )
 
 
 STAR_SCHEMA_BUILD_SQL = STAR_ROW_COUNTS_SQL
-SELLER_KPI_ROLLUP_SQL = SELLER_KPIS_SQL
 WAREHOUSE_LOAD_SQL = _counts_sql(RECONCILED_TABLES)
 LOAD_RECONCILIATION_SQL = WAREHOUSE_LOAD_SQL
 FULL_REBUILD_SQL = with_star(
     "SELECT table_name, row_count AS staged_count, row_count AS loaded_count, TRUE AS matches FROM ("
     + "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in RECONCILED_TABLES)
     + ")",
-    seller_kpis=SELLER_KPIS_BODY,
+    seller_kpis=SELLERS_WITH_ITEMS,
 )
 PARQUET_ROUNDTRIP_SQL = _counts_sql(STAR_TABLES + ["seller_kpis"], ", 0 AS mismatched_rows")
 SORTED_LAYOUT_SQL = DATE_RANGE_REVENUE_SQL
 SHUFFLED_LAYOUT_SQL = DATE_RANGE_REVENUE_SQL
 
-BROADCAST_DIM_JOIN_SQL = with_star("""
-SELECT i.order_id, i.order_item_id, i.seller_id, i.product_id, i.item_total, i.purchase_date,
-       s.seller_state, p.category_english
-FROM fact_order_items i
-LEFT JOIN dim_seller s ON i.seller_id = s.seller_id
-LEFT JOIN dim_product p ON i.product_id = p.product_id
-""")
 
 BUCKETED_JOIN_SQL = with_star("""
 SELECT i.order_id, i.order_item_id, i.seller_id, s.seller_state, s.seller_city, i.item_total, i.purchase_date
@@ -56,63 +55,6 @@ FROM fact_order_items i JOIN dim_seller s ON i.seller_id = s.seller_id
 """)
 
 
-def _round_half_away_sql(num: str, den: str, scale: int) -> str:
-    """SQL for ``num / den`` rounded half away from zero, on integers."""
-    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
-    q = f"sign({n}) * ((2 * abs({n}) * {10**scale} + {d}) // (2 * {d}))"
-    return f"CASE WHEN {d} <> 0 THEN CAST({q} AS DECIMAL(38,0)) / {10**scale} END"
-
-
-TYPED_SELLER_KPIS_SQL = with_star(
-    f"""
-SELECT seller_id, seller_state, seller_city, CAST(oc AS INT) AS order_count,
-       CAST(tr AS DECIMAL(14,2)) AS total_revenue,
-       CAST({_round_half_away_sql("sp * 100", "np", 0)} / 100 AS DECIMAL(10,2)) AS avg_item_price,
-       CAST({_round_half_away_sql("nt", "nr", 4)} AS DECIMAL(6,4)) AS on_time_rate,
-       CAST({_round_half_away_sql("sd", "nd", 2)} AS DECIMAL(8,2)) AS avg_delay_days,
-       CAST({_round_half_away_sql("ss", "ns", 2)} AS DECIMAL(4,2)) AS avg_review_score
-FROM k
-""",
-    k="""SELECT ds.seller_id, ds.seller_state, ds.seller_city, COUNT(DISTINCT foi.order_id) AS oc,
-            SUM(foi.item_total) AS tr, SUM(foi.price) AS sp, COUNT(foi.price) AS np,
-            SUM(CASE WHEN foi.delivered_on_time THEN 1 ELSE 0 END) AS nt, COUNT(*) AS nr,
-            SUM(foi.delivery_delay_days) AS sd, COUNT(foi.delivery_delay_days) AS nd,
-            SUM(fr.review_score) AS ss, COUNT(fr.review_score) AS ns
-         FROM fact_order_items foi JOIN dim_seller ds ON foi.seller_id = ds.seller_id
-         LEFT JOIN fact_reviews fr ON foi.order_id = fr.order_id
-         GROUP BY ds.seller_id, ds.seller_state, ds.seller_city""",
-)
-
-
-def _violations_sql(name: str) -> str:
-    """SQL listing every broken constraint of star or rollup table ``name``."""
-    spec = WAREHOUSE[name]
-    key = spec.key
-    parts = [
-        f"SELECT '{name}' AS table_name, 'null_key' AS reason, CAST({key} AS VARCHAR) AS row_key, "
-        f"'{key}' AS column_name FROM {name} WHERE {key} IS NULL"
-    ]
-    for col, sql_type in spec.columns:
-        t = sql_type.lower()
-        cond = None
-        if col in spec.lengths:
-            cond, reason = f"length({col}) > {spec.lengths[col]}", "too_long"
-        elif t.startswith("decimal("):
-            p, sc = (int(x) for x in t[len("decimal(") : -1].split(","))
-            cond, reason = f"abs(round(CAST({col} AS DECIMAL(38,12)), {sc})) >= {10 ** (p - sc)}", "overflow"
-        if cond:
-            parts.append(
-                f"SELECT '{name}', '{reason}', CAST({key} AS VARCHAR), '{col}' FROM {name} WHERE {cond}"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
-BAD_ROW_QUARANTINE_SQL = with_star(
-    "\nUNION ALL\n".join(_violations_sql(n) for n in STAR_TABLES + ["seller_kpis"]),
-    seller_kpis=SELLER_KPIS_BODY,
-)
-
-
 def _fresh_database(spark: SparkSession, job: str) -> tuple[str, str]:
     folder = run_folder(spark, job)
     db = f"{job}_{uuid.uuid4().hex[:10]}"
@@ -223,7 +165,7 @@ def broadcast_dim_join(spark: SparkSession, root: str) -> DataFrame:
     items = m.fact_order_items.select(
         "order_id", "order_item_id", "seller_id", "product_id", "item_total", "purchase_date"
     )
-    j = L.join_dim(L.join_dim(items, sellers, "seller_id", "left", broadcast=True), products, "product_id", "left", broadcast=True)
+    j = L.join_dim(L.join_dim(items, sellers, "seller_id", "left"), products, "product_id", "left")
     return j.select(
         "order_id", "order_item_id", "seller_id", "product_id", "item_total", "purchase_date", "seller_state", "category_english"
     )

@@ -1,9 +1,9 @@
-"""Keyed upserts into a Parquet table from streaming micro-batches.
+"""Keyed tables kept by batches.
 
-The table is partitioned into hash buckets of its key. A micro-batch rewrites only
-the buckets its rows fall in: it reads their current rows, merges them with the batch,
-stages the result, and replaces those bucket partitions (dynamic partition overwrite).
-Merges are idempotent, so a batch replayed after a failure leaves the same table.
+Each batch writes only its own rows, to its own partition, and the kept rows of a key
+are picked when the table is read. A batch that is repeated after a stop replaces its
+partition, so it changes nothing. :func:`compact` gathers the picked rows in a new folder,
+which readers take up only once its version is recorded.
 """
 
 from __future__ import annotations
@@ -12,22 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BUCKET = "_bucket"
 BATCH = "_batch"
-# Tasks (and so files) each bucket is written by; spreads a large bucket over several
-# writers instead of one.
-WRITERS_PER_BUCKET = 4
+VERSION_SCHEMA = "up_to long"
 
-
-def bucket_of(keys: list[str], buckets: int):
-    """Hash bucket of the key columns (nulls hash to a fixed bucket)."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+Pick = Callable[[DataFrame], DataFrame]
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> DataFrame:
     """Create the Parquet table at ``path`` if absent (appending no rows changes an
-    existing one not at all) and return it read with ``schema``."""
+    existing one not at all) and return it read with ``schema``. For the start of a job."""
     writer = spark.createDataFrame([], schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -35,54 +30,73 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | Non
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_version_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Merge that keeps, per key, the row written by the latest batch."""
-
-    def merge(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def create_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Prepare the table at ``path`` so that it can be read before its first batch."""
+    ensure_table(spark, f"{path}/batches", _with_batch(schema), BATCH)
+    ensure_table(spark, f"{path}/versions", VERSION_SCHEMA)
 
-    return merge
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*(f for f in schema.fields if f.name != BATCH), T.StructField(BATCH, T.LongType())])
 
-def upsert_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    table_path: str,
-    staging_root: str,
-    keys: list[str],
-    buckets: int,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge one micro-batch into the bucketed table at ``table_path``.
 
-    ``merge`` receives the current rows of the touched buckets stacked with the batch
-    rows (each tagged with ``_batch``) and returns one row per key. Only the list of
-    touched bucket numbers (at most ``buckets`` values) reaches the driver.
-    """
-    tagged = batch.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = ensure_table(spark, table_path, tagged.schema, BUCKET)
-    stacked = current.where(F.col(BUCKET).isin(touched)).unionByName(tagged)
-    merged = merge(stacked)
-    # One staging table per target, replaced by every batch: storage stays bounded and
-    # a replayed batch stages the same rows again.
-    stage = f"{staging_root.rstrip('/')}/merged"
-    merged.write.mode("overwrite").parquet(stage)
-    spread = F.pmod(F.xxhash64(*keys, F.lit("writer")), F.lit(WRITERS_PER_BUCKET))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch as a partition of the Parquet table at ``path``, replacing an
+    earlier try of the same batch."""
     (
-        spark.read.parquet(stage)
-        .repartition(F.col(BUCKET), spread)
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
+        .partitionBy(BATCH)
+        .parquet(path)
     )
 
 
-def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted table without its bookkeeping columns."""
-    return spark.read.parquet(table_path).drop(BUCKET, BATCH)
+def upsert_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of one batch to the keyed table at ``path``."""
+    write_batch(df, f"{path}/batches", batch_id)
+
+
+def _last_version(spark: SparkSession, path: str) -> int | None:
+    return spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions").agg(F.max("up_to")).first()[0]
+
+
+def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType, pick: Pick) -> DataFrame:
+    """The kept rows of each key, chosen by ``pick`` among the rows of all batches."""
+    full = _with_batch(schema)
+    rows = spark.read.schema(full).parquet(f"{path}/batches")
+    up_to = _last_version(spark, path)
+    if up_to is not None:
+        base = spark.read.schema(full).parquet(f"{path}/compacted/up_to={up_to}")
+        rows = base.unionByName(rows.where(F.col(BATCH) > up_to))
+    return pick(rows)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, pick: Pick, up_to: int) -> None:
+    """Store the kept rows as of the finished batch ``up_to``, for shorter reads.
+
+    A stop on the way leaves a folder that nobody reads; the next try replaces it.
+    """
+    rows = spark.read.schema(_with_batch(schema)).parquet(f"{path}/batches").where(F.col(BATCH) <= up_to)
+    pick(rows).write.mode("overwrite").parquet(f"{path}/compacted/up_to={up_to}")
+    spark.createDataFrame([(up_to,)], VERSION_SCHEMA).write.mode("append").parquet(f"{path}/versions")
+
+
+def latest_version_per_key(keys: list[str]) -> Pick:
+    """Keep, per key, the row written by the latest batch."""
+
+    def pick(df: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+    return pick
+
+
+def latest_rows_of_key(keys: list[str]) -> Pick:
+    """Keep, per key, every row written by the latest batch."""
+
+    def pick(df: DataFrame) -> DataFrame:
+        latest = df.withColumn("_max", F.max(BATCH).over(Window.partitionBy(*keys)))
+        return latest.where(F.col(BATCH) == F.col("_max")).drop("_max")
+
+    return pick

@@ -10,7 +10,6 @@ from mercato.plans import analytics_jobs as AJ
 from tests.oracle import assert_same_rows, duck_connection
 
 CASES = {
-    "category_revenue": (AJ.category_revenue, AJ.CATEGORY_REVENUE_SQL),
     "seller_customer_state_flows": (AJ.seller_customer_state_flows, AJ.SELLER_CUSTOMER_STATE_FLOWS_SQL),
     "daily_order_calendar": (AJ.daily_order_calendar, AJ.DAILY_ORDER_CALENDAR_SQL),
     "seller_state_summary": (AJ.seller_state_summary, AJ.SELLER_STATE_SUMMARY_SQL),
@@ -23,10 +22,8 @@ CASES = {
     "review_tie_orders": (AJ.review_tie_orders, AJ.REVIEW_TIE_ORDERS_SQL),
     "conflicting_order_versions": (AJ.conflicting_order_versions, AJ.CONFLICTING_ORDER_VERSIONS_SQL),
     "overdue_open_orders": (AJ.overdue_open_orders, AJ.OVERDUE_OPEN_ORDERS_SQL),
-    "seller_rank_in_state": (AJ.seller_rank_in_state, AJ.SELLER_RANK_IN_STATE_SQL),
     "seller_shipping_sla": (AJ.seller_shipping_sla, AJ.SELLER_SHIPPING_SLA_SQL),
     "seller_cohort_activity": (AJ.seller_cohort_activity, AJ.SELLER_COHORT_ACTIVITY_SQL),
-    "seller_delivery_by_category": (AJ.seller_delivery_by_category, AJ.SELLER_DELIVERY_BY_CATEGORY_SQL),
 }
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from mercato.operators import analytics as A
 from mercato.operators import kpis as K
 from mercato.operators import quality as Q
 from mercato.operators import reports as R
@@ -152,3 +153,22 @@ def test_quality_checks(raw, built, spark):
 
 def test_empty_orders_give_empty_calendar(raw):
     assert star.dim_date(raw["order_headers"].limit(0)).count() == 0
+
+
+def test_categories(built):
+    rows = A.category_revenue(built["fact_order_items"], built["dim_product"]).collect()
+    found = {r["category_english"]: (r["revenue"], r["item_rows"], r["order_count"]) for r in rows}
+    assert found == {"beauty": (Decimal("231.00"), 3, 2), "jogos": (Decimal("99.00"), 2, 2), None: (Decimal("33.00"), 1, 1)}
+    shares = {r["category_english"]: r["avg_freight_share"] for r in rows}
+    assert shares == pytest.approx({"beauty": 21 / 231, "jogos": 9 / 99, None: 3 / 33})
+
+
+def test_delivery_by_seller_and_category(built):
+    rows = A.seller_delivery_by_category(built["fact_order_items"], built["dim_product"]).collect()
+    assert {(r["seller_id"], r["category_english"]): tuple(r)[2:] for r in rows} == {
+        ("s1", "beauty"): (2, 0, 1.0, -5.0),
+        ("s1", "jogos"): (1, 1, 0.0, 0.0),
+        ("s2", "jogos"): (1, 0, 1.0, -5.0),
+        ("s3", None): (1, 0, 0.0, None),
+        ("s9", "beauty"): (1, 1, 0.0, None),
+    }

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from mercato.plans import pipeline as P
 from mercato.session import run_folder
+from tests import golden
 
 
 def _rows(df):
@@ -50,3 +54,23 @@ def test_strict_build_fails_on_orphans(spark, tmp_path):
     assert {c["check_name"]: c["value"] for c in report.checks}["orphan_seller_id"] == 1
     with pytest.raises(AssertionError):
         P.star_schema_build(spark, raw_root, str(tmp_path / "strict"), strict=True)
+
+
+def test_next_run_reads_new_exports_and_a_refused_load_keeps_the_tables(spark, tmp_path):
+    raw, out, db = tmp_path / "raw", str(tmp_path / "out"), f"rerun_{uuid.uuid4().hex[:8]}"
+
+    def export(change=lambda name, df: df):
+        for name, df in golden.raw_tables(spark).items():
+            change(name, df).write.mode("overwrite").parquet(str(raw / f"{name}.parquet"))
+
+    def loaded():
+        return {r["table_name"]: r["loaded_count"] for r in P.run_pipeline(spark, str(raw), out, db, str(tmp_path / "db"), buckets=2).collect()}
+
+    export()
+    assert loaded()["fact_orders"] == 5
+    export(lambda name, df: df.where("order_id <> 'o5'") if name == "order_headers" else df)
+    assert loaded()["fact_orders"] == 4
+    export(lambda name, df: df.withColumn("seller_state", F.lit("much too long")) if name == "merchants" else df)
+    with pytest.raises(Exception, match="(?i)seller_state|length|exceed"):
+        loaded()
+    assert spark.table(f"{db}.fact_orders").count() == 4 and spark.table(f"{db}.dim_seller").count() == 4

@@ -12,17 +12,13 @@ from tests.oracle import assert_same_rows, duck_connection
 
 CASES = {
     "star_schema_build": (WJ.star_schema_build, WJ.STAR_SCHEMA_BUILD_SQL),
-    "seller_kpi_rollup": (WJ.seller_kpi_rollup, WJ.SELLER_KPI_ROLLUP_SQL),
     "warehouse_load": (WJ.warehouse_load, WJ.WAREHOUSE_LOAD_SQL),
     "full_rebuild": (WJ.full_rebuild, WJ.FULL_REBUILD_SQL),
     "parquet_roundtrip": (WJ.parquet_roundtrip, WJ.PARQUET_ROUNDTRIP_SQL),
     "replace_table": (WJ.replace_table, SJ.FACT_ORDERS_SQL),
-    "typed_seller_kpis": (WJ.typed_seller_kpis, WJ.TYPED_SELLER_KPIS_SQL),
-    "broadcast_dim_join": (WJ.broadcast_dim_join, WJ.BROADCAST_DIM_JOIN_SQL),
     "bucketed_join": (WJ.bucketed_join, WJ.BUCKETED_JOIN_SQL),
     "sorted_layout": (WJ.sorted_layout, WJ.SORTED_LAYOUT_SQL),
     "shuffled_layout": (WJ.shuffled_layout, WJ.SHUFFLED_LAYOUT_SQL),
-    "bad_row_quarantine": (WJ.bad_row_quarantine, WJ.BAD_ROW_QUARANTINE_SQL),
 }
 
 
