@@ -20,7 +20,7 @@ SEED_WORDS = 5
 # item's median run. At least half of the runs that occur at all are seeds.
 COMMON_TIMES = 10
 BLOCK_CHARACTERS = 16_000_000
-MATCH, MISMATCH, GAP = 1.0, 0.6, 0.6
+MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
