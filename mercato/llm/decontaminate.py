@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.words import WordReader, window_hashes
+from mercato.llm.words import WordReader, portions, window_hashes
 
 SEED_WORDS = 5
 # A run is no seed if it stands in more than so many times the documents that hold the
@@ -68,7 +68,7 @@ def _count_seeds(seeds: Seeds):
 
     def run(batches):
         reader = WordReader(PUNCTUATION, lower=True)
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch.column("text"))
             runs = window_hashes(words.hashes, SEED_WORDS)
             at, owner = seeds.find(runs), _inside(words, len(runs))
@@ -117,7 +117,7 @@ class Aligner:
 
 def _reported(aligner: Aligner):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             rows = aligner.rows(batch.column("text"))
             docs = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
             kinds = (pa.int64(), pa.float64(), pa.int64(), pa.int64())
@@ -129,7 +129,7 @@ def _reported(aligner: Aligner):
 
 def _dropped(aligner: Aligner):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             keep = np.ones(batch.num_rows, bool)
             keep[[r[0] for r in aligner.rows(batch.column("text"))]] = False
             yield batch.filter(pa.array(keep))

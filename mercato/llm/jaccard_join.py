@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
 from mercato.llm.stages import staged
-from mercato.llm.words import WordReader, mix, window_hashes
+from mercato.llm.words import WordReader, mix, portions, window_hashes
 
 RANGES = 48
 GROUP_SETS = 3000
@@ -47,7 +47,7 @@ def range_keys(members: np.ndarray) -> np.ndarray:
 def _sketches(width: int):
     def run(batches):
         reader = WordReader(lower=True)
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch.column("text"))
             rows = []
             for i in range(batch.num_rows):
@@ -67,7 +67,7 @@ def _sketches(width: int):
 def _members(width: int):
     def run(batches):
         reader = WordReader(lower=True)
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch.column("text"))
             sets = [shingle_set(words.of(i), width).tobytes() for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(

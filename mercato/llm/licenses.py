@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.license_rules import BASE, Rule, rules
+from mercato.llm.words import portions
 
 _SEPARATORS = bytes(32 if b < 128 and not chr(b).isalnum() else b + 32 * (65 <= b < 91) for b in range(256))
 DETECTION = "array<struct<label:string,priority:int,first_word:long,last_word:long>>"
@@ -53,7 +54,7 @@ def detections(text: str, ordered: list[Rule]) -> list[tuple[int, int, str, int]
 
 def _scan(batches):
     ordered = rules()
-    for batch in batches:
+    for batch in portions(batches):
         counts, base, found = [], [], []
         for raw in batch.column("text").to_pylist():
             text, n = normalised(raw or "")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.tokens import PieceTokenizer
+from mercato.llm.words import portions
 
 SHARD_DOCUMENTS = 2048
 QUERY_TERMS = 16
@@ -26,13 +27,11 @@ END_ID = 0
 def _tokenized(path: str):
     def run(batches):
         tokenizer, end = PieceTokenizer(path), np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = tokenizer.encode([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
-                )
+        for batch in portions(batches, 256):
+            ids = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
+            )
 
     return run
 

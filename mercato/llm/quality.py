@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.words import WordReader, Words
+from mercato.llm.words import WordReader, Words, portions
 
 BUCKETS = 1 << 13
 FACTORS = 8
@@ -114,7 +114,7 @@ class FactorisationMachine:
 def _encoded(batches):
     """Features of labelled texts as one row each, for training."""
     reader = WordReader(lower=False)
-    for batch in batches:
+    for batch in portions(batches):
         f = Features(reader.read(batch.column("text")))
         cut = list(zip(f.bounds[:-1], f.bounds[1:], strict=True))
         yield pa.RecordBatch.from_arrays(
@@ -129,14 +129,12 @@ def _encoded(batches):
 
 
 def _scores(model: FactorisationMachine, batches):
-    """Batches of at most 1000 rows with the scores of their texts."""
+    """Small batches with the scores of their texts."""
     reader = WordReader(lower=False)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            f = Features(reader.read(part.column("text")))
-            margin, _ = model.margin(f.index, f.value, f.bounds, model.scaled(f.statistics))
-            yield part, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+    for batch in portions(batches):
+        f = Features(reader.read(batch.column("text")))
+        margin, _ = model.margin(f.index, f.value, f.bounds, model.scaled(f.statistics))
+        yield batch, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
 def _scored(model: FactorisationMachine):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.fm_index import earliest_owner
 from mercato.llm.stages import staged
-from mercato.llm.words import WordReader, sliding_min, window_hashes
+from mercato.llm.words import WordReader, portions, sliding_min, window_hashes
 
 ANCHOR_WORDS = 8
 SHARD_PASSAGES = 8000
@@ -37,7 +37,7 @@ def _marks(window: int):
 
     def run(batches):
         reader = WordReader()
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch.column("text"))
             n, hi, lo, anchors = [], [], [], []
             for i in range(batch.num_rows):
@@ -60,7 +60,7 @@ def _passages(window: int):
 
     def run(batches):
         reader = WordReader()
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch.column("text"))
             shared, common = batch.column("shared").to_pylist(), batch.column("common").to_pylist()
             rows = []
@@ -124,7 +124,7 @@ def _search(window: int):
 
 def _keep(batches):
     """Drop the words in each text's ranges and join the others by one space."""
-    for batch in batches:
+    for batch in portions(batches):
         texts, ranges = batch.column("text").to_pylist(), batch.column("ranges").to_pylist()
         n_words, n_removed, kept = [], [], []
         for text, spans in zip(texts, ranges, strict=True):

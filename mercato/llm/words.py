@@ -22,6 +22,13 @@ _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uin
 _powers: dict[str, np.ndarray] = {}
 
 
+def portions(batches, rows: int = 1000):
+    """The same rows in batches of at most ``rows``, so that less is held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit hashes so that their order says nothing about their origin."""
     h = (h ^ (h >> np.uint64(32))) * _MIX
