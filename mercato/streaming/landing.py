@@ -50,6 +50,7 @@ def ingest_landing_zone(
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")
         .load(landing)
         .select("path")
     )
