@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.tokens import PieceTokenizer
+from mercato.llm.tokens import TextTokenizer
 from mercato.llm.words import portions
 
 SHARD_DOCUMENTS = 2048
@@ -26,9 +26,9 @@ END_ID = 0
 
 def _tokenized(path: str):
     def run(batches):
-        tokenizer, end = PieceTokenizer(path), np.array([END_ID], "<u4").tobytes()
+        tokenizer, end = TextTokenizer(path), np.array([END_ID], "<u4").tobytes()
         for batch in portions(batches, 256):
-            ids = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids = [tokenizer.encode(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
             )
@@ -42,10 +42,12 @@ class BM25:
     def __init__(self, docs: list[np.ndarray]):
         lengths = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs)), lengths)
-        terms, ids = np.unique(np.concatenate(docs), return_inverse=True)
+        every = np.concatenate(docs)
+        numbers = np.cumsum(np.bincount(every) > 0)
+        terms, ids = int(numbers[-1]), numbers[every] - 1
         pairs, counts = np.unique(ids * len(docs) + owner, return_counts=True)
         term, self.owner = pairs // len(docs), pairs % len(docs)
-        self.bounds = np.searchsorted(term, np.arange(len(terms) + 1))
+        self.bounds = np.searchsorted(term, np.arange(terms + 1))
         df = np.diff(self.bounds)
         self.idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())

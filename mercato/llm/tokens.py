@@ -1,24 +1,21 @@
-"""Token ids of whole texts, with a cache of the ids of their space-parted pieces."""
+"""Token ids of whole texts by a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 
-CACHE_PIECES = 300_000
 # How byte-level BPE parts a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNSAFE = re.compile(r" \s|\s ")
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class PieceTokenizer:
-    """A byte-level BPE tokenizer that encodes each distinct piece of text once.
+class TextTokenizer:
+    """Encodes texts by the vocabulary and merges of a tokenizer file.
 
-    A byte-level tokenizer always parts a text before a space that stands between two
-    other characters than white space. So the ids of a text are those of its pieces, and
-    most pieces recur. Texts with other white space around a space are encoded whole.
+    If the merges stand in order of id, a faster encoder with the same vocabulary takes
+    their place. It gives the same ids, but for special tokens, which it doesn't know;
+    texts that hold one go to the file's own tokenizer.
     """
 
     def __init__(self, path: str):
@@ -27,20 +24,11 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.special = special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            # Byte-level tokens are written with one character for each byte.
-            self.n_bytes[i] = len(token.encode()) if token in special else len(token)
-        self.pieces: dict[str, bytes] = {}
-        self.merger = self._merger(json.loads(self.tokenizer.to_str()), vocabulary)
+        self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.merger = self._merger(json.loads(self.tokenizer.to_str()), self.tokenizer.get_vocab())
 
     def _merger(self, spec: dict, vocabulary: dict[str, int]):
-        """A faster encoder with the same vocabulary, if its merges stand in order of id.
-
-        It then gives the same ids, but for special tokens, which it doesn't know.
-        """
+        """The faster encoder, or None if the file doesn't allow it."""
         merges = spec["model"].get("merges") or []
         joined = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in merges]
         ids = [vocabulary[m] for m in joined]
@@ -55,39 +43,14 @@ class PieceTokenizer:
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in letters.values())}
         ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in self.special}
-        return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def _ids(self, text: str) -> list[int]:
-        if self.merger and not any(s in text for s in self.special):
-            return self.merger.encode_ordinary(text)
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def whole(self, text: str) -> bytes:
+    def plain(self, text: str) -> bytes:
+        """Ids by the file's own tokenizer, as little-endian 32-bit numbers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def first(self, piece: str) -> bytes:
-        return np.array(self._ids(piece), "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers, without special tokens."""
-        parts = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
-        if len(self.pieces) > CACHE_PIECES:
-            self.pieces.clear()
-        new = set().union(*(p[1:] for p in parts if p)) - self.pieces.keys()
-        self._learn(list(new))
-        get = self.pieces.__getitem__
-        return [
-            self.whole(t) if p is None else self.first(p[0]) + b"".join(map(get, p[1:]))
-            for t, p in zip(texts, parts, strict=True)
-        ]
-
-    def _learn(self, new: list[str]) -> None:
-        for at in range(0, len(new), 2000):
-            some = new[at : at + 2000]
-            ids = np.array(self._ids(" " + " ".join(some)), "<u4")
-            ends = np.cumsum([len(p.encode()) + 1 for p in some])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
-            for piece, cut in zip(some, cuts.tolist(), strict=True):
-                self.pieces[piece] = data[4 * start : 4 * cut]
-                start = cut
+    def encode(self, text: str) -> bytes:
+        """The same ids, by the faster encoder where it can give them."""
+        if self.merger is None or any(s in text for s in self.special):
+            return self.plain(text)
+        return np.array(self.merger.encode_ordinary(text), "<u4").tobytes()

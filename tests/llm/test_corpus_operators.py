@@ -21,7 +21,7 @@ from mercato.llm.fm_index import earliest_owner
 from mercato.llm.licenses import license_summary
 from mercato.llm.quality import score_quality
 from mercato.llm.sharding import permuted, shuffled_shards
-from mercato.llm.tokens import PieceTokenizer
+from mercato.llm.tokens import TextTokenizer
 from mercato.llm.url_filter import filter_urls
 
 DOCS = "doc_id long, text string, hub string, n long, row int"
@@ -121,14 +121,17 @@ def test_top_k_equals_all_inner_products(spark, monkeypatch):
 
 def test_packing_keeps_every_token_once(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = PieceTokenizer(path)
+    tokenizer = TextTokenizer(path)
     odd = ["", " ", "a  b", "x\n y", "it's <|endoftext|> ok<|endoftext|> ", " lead", "tail \n", "a\n\n", "漢字 é́ don't 12!"]
-    assert tokenizer.encode(odd) == [tokenizer.whole(t) for t in odd]
+    rng = random.Random(2)
+    bits = ["a", "b ", " ", "\n", "'s", "'RE", ".", "\t", "1", "é", "\u2003", "word ", "\r\n", "漢"]
+    odd += ["".join(rng.choices(bits, k=rng.randint(0, 14))) for _ in range(5000)]
+    assert [tokenizer.encode(t) for t in odd] == [tokenizer.plain(t) for t in odd]
     pieces, texts, sequences = packing.packed_sequences(docs, path, 128).collect(), {}, {}
     for p in sorted(pieces, key=lambda p: p.start):
         assert p.start * 4 == len(texts.get(p.doc_id, b""))
         texts[p.doc_id] = texts.get(p.doc_id, b"") + p.ids
-    assert texts == {d: tokenizer.whole(t or "") + bytes(4) for d, t, *_ in made_up_texts()}
+    assert texts == {d: tokenizer.plain(t or "") + bytes(4) for d, t, *_ in made_up_texts()}
     for p in sorted(pieces, key=lambda p: p.offset):
         assert p.offset == sequences.get(p.sequence_id, 0)
         sequences[p.sequence_id] = p.offset + p.length
