@@ -2,6 +2,7 @@
 
     python -m mercato pipeline --raw /data/raw --out /shared/wh/run-1 --database marketplace
     python -m mercato report top_sellers_by_revenue --raw /data/raw --out /shared/reports/top.parquet
+    python -m mercato stored top_sellers --staged /shared/wh/run-1/staged --out /shared/reports/top.parquet --limit 20
 
 Under spark-submit the session comes from the submit settings; ``build_session`` only
 adds the recommended defaults that are not set yet.
@@ -13,6 +14,7 @@ import argparse
 import logging
 
 from mercato.plans import analytics_jobs, approx_jobs, model_jobs, pipeline, report_jobs, star_jobs
+from mercato.plans.stored_reports import STORED_REPORTS
 from mercato.session import build_session
 
 REPORT_MODULES = (star_jobs, report_jobs, analytics_jobs, approx_jobs, model_jobs)
@@ -39,17 +41,31 @@ def main(argv=None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--database", required=True)
     p.add_argument("--strict", action="store_true", help="fail on duplicate or orphan keys")
+    p.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the raw exports")
+    p.add_argument("--buckets", type=int, help="buckets of the loaded facts; by default from their size")
     r = sub.add_parser("report", help="run one report and write it as Parquet")
     r.add_argument("name", choices=sorted(report_functions()))
     r.add_argument("--raw", required=True)
     r.add_argument("--out", required=True)
+    s = sub.add_parser("stored", help="run one report over the tables a pipeline run staged")
+    s.add_argument("name", choices=sorted(STORED_REPORTS))
+    s.add_argument("--staged", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--limit", type=int)
+    for option in ("--sort_by", "--seller", "--state", "--first", "--last"):
+        s.add_argument(option)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
     spark = build_session("mercato")
     if args.command == "pipeline":
-        result = pipeline.run_pipeline(spark, args.raw, args.out, args.database, strict=args.strict)
+        result = pipeline.run_pipeline(
+            spark, args.raw, args.out, args.database, strict=args.strict, buckets=args.buckets, raw_format=args.format
+        )
         result.show(truncate=False)
+    elif args.command == "stored":
+        options = {k: v for k, v in vars(args).items() if v is not None and k not in ("command", "name", "staged", "out")}
+        STORED_REPORTS[args.name](spark, args.staged, **options).write.mode("overwrite").parquet(args.out)
     else:
         report_functions()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)
 

@@ -135,18 +135,15 @@ def seller_state_summary(items: DataFrame, merchants: DataFrame) -> DataFrame:
     distinct orders (repeated seller rows repeat items)."""
     per = item_measures_by(items.where(F.col("seller_id").isNotNull()), ["seller_id", "order_id"])
     j = per.join(merchants.select("seller_id", "seller_state"), "seller_id", "inner")
-    by_order = j.groupBy("seller_state", "order_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_on_time").alias("n_on_time"), F.sum("revenue").alias("revenue")
-    )
-    sellers = j.groupBy("seller_state").agg(F.count_distinct("seller_id").alias("active_sellers"))
-    g = by_order.groupBy("seller_state").agg(
+    g = j.groupBy("seller_state").agg(
+        F.count_distinct("seller_id").alias("active_sellers"),
         F.sum("n_rows").cast("long").alias("item_rows"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.sum("n_on_time").alias("n_on_time"),
-        _count().alias("order_count"),
+        F.count_distinct("order_id").alias("order_count"),
     )
-    return g.join(sellers, g["seller_state"].eqNullSafe(sellers["seller_state"]), "inner").select(
-        g["seller_state"],
+    return g.select(
+        "seller_state",
         "active_sellers",
         "item_rows",
         "revenue",
@@ -237,17 +234,28 @@ def order_status_counts(order_headers: DataFrame) -> DataFrame:
 
 
 def review_tie_orders(order_reviews: DataFrame) -> DataFrame:
-    """Orders whose reviews at the latest date disagree on the score."""
-    dated = order_reviews.where(F.col("review_creation_date").isNotNull())
-    latest = dated.withColumn("_latest", F.max("review_creation_date").over(Window.partitionBy("order_id")))
-    at_latest = latest.where(F.col("review_creation_date") == F.col("_latest")).drop("_latest").distinct()
-    g = at_latest.groupBy("order_id").agg(
-        F.max("review_creation_date").alias("latest_date"),
-        F.min("review_score").alias("min_score"),
-        F.max("review_score").alias("max_score"),
-        _count().alias("tied_reviews"),
+    """Orders whose reviews at the latest date disagree on the score.
+
+    Those orders are found from dates and scores alone; only their reviews are then
+    fetched whole, to count the distinct ones.
+    """
+    date, score = F.col("review_creation_date"), F.col("review_score")
+    dated = order_reviews.where(date.isNotNull())
+    ends = dated.groupBy(F.col("order_id").alias("_order")).agg(
+        F.max(F.struct(date, score)).alias("_top"), F.max(F.struct(date, (-score).alias("low"))).alias("_bottom")
+    )
+    tied = ends.select(
+        "_order",
+        F.col("_top.review_creation_date").alias("latest_date"),
+        (-F.col("_bottom.low")).alias("min_score"),
+        F.col("_top.review_score").alias("max_score"),
+    ).where("min_score < max_score")
+    found = dated.join(tied, F.col("order_id").eqNullSafe(F.col("_order")) & (date == F.col("latest_date")))
+    return (
+        found.drop("_order").distinct()
+        .groupBy("order_id", "latest_date", "min_score", "max_score")
+        .agg(_count().alias("tied_reviews"))
     )
-    return g.where(F.col("min_score") < F.col("max_score"))
 
 
 def conflicting_order_versions(order_headers: DataFrame) -> DataFrame:

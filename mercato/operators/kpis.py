@@ -9,6 +9,7 @@ its share. Repeated seller-dimension rows are applied afterwards as a multiplici
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,23 +142,41 @@ def seller_kpis(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> Dat
 
 def headline_kpis(kpis: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row: sellers with KPIs, on-time rate over all item rows (sellers known or not)
-    and mean review score with one vote per reviewed order.
+    and mean review score with one vote per reviewed order. ``kpis`` is the stored rollup."""
+    punctual = items.agg(
+        F.sum(indicator("delivered_on_time")).cast("long").alias("n_true"), F.count(F.lit(1)).alias("n_items")
+    )
+    return _headline(kpis.agg(F.count(F.lit(1)).alias("n_sellers")), punctual, _review_sums(reviews))
+
+
+def headline_from_facts(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The row of :func:`headline_kpis` without a stored rollup, from one pass over the items.
 
-    The three global aggregates are stacked and summed, so no join is needed.
+    Items are summed per seller; each of those has as many rollup rows as the seller
+    dimension has places for it.
     """
-    zero = F.lit(0).cast("long")
-    a = kpis.agg(F.count(F.lit(1)).alias("n_sellers")).select(
-        "n_sellers", zero.alias("n_true"), zero.alias("n_items"), zero.alias("s_score"), zero.alias("n_score")
+    per_seller = items.groupBy("seller_id").agg(
+        F.sum(indicator("delivered_on_time")).cast("long").alias("n_true"), F.count(F.lit(1)).alias("n_items")
+    )
+    places = sellers.groupBy("seller_id").agg(
+        F.count_distinct(F.struct("seller_state", "seller_city")).alias("n_sellers")
+    )
+    sums = per_seller.join(places, "seller_id", "left").agg(
+        F.coalesce(F.sum("n_sellers"), F.lit(0)).alias("n_sellers"),
+        F.sum("n_true").alias("n_true"),
+        F.sum("n_items").alias("n_items"),
     )
-    b = items.agg(
-        F.sum(indicator("delivered_on_time")).cast("long").alias("n_true"),
-        F.count(F.lit(1)).alias("n_items"),
-    ).select(zero.alias("n_sellers"), "n_true", "n_items", zero.alias("s_score"), zero.alias("n_score"))
-    c = reviews.agg(
-        F.sum("review_score").cast("long").alias("s_score"), F.count("review_score").alias("n_score")
-    ).select(zero.alias("n_sellers"), zero.alias("n_true"), zero.alias("n_items"), "s_score", "n_score")
-    t = a.unionByName(b).unionByName(c).agg(*[F.sum(c).alias(c) for c in a.columns])
-    return t.select(
+    return _headline(sums, _review_sums(reviews))
+
+
+def _review_sums(reviews: DataFrame) -> DataFrame:
+    return reviews.agg(F.sum("review_score").cast("long").alias("s_score"), F.count("review_score").alias("n_score"))
+
+
+def _headline(*parts: DataFrame) -> DataFrame:
+    """Stack one-row aggregates and sum them, so no join is needed."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.agg(*[F.sum(c).alias(c) for c in stacked.columns]).select(
         F.col("n_sellers").cast("long").alias("sellers_with_kpis"),
         ratio("n_true", "n_items").alias("overall_on_time_rate"),
         ratio("s_score", "n_score").alias("overall_review_score"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import quality, star
 from mercato.operators.kpis import headline_kpis, seller_kpis
+from mercato.operators.layout import parts_for
 from mercato.operators.reports import top_sellers
 from mercato.schemas import COUNTED_RAW_TABLES, RECONCILED_TABLES, SNAPSHOT_RAW_NAMES, STAR_TABLES, WAREHOUSE
 from mercato.sources import staging
@@ -54,6 +55,7 @@ def star_schema_build(
     snapshot_root: str | None = None,
     report: BuildReport | None = None,
     strict: bool = False,
+    raw_format: str = "parquet",
 ) -> DataFrame:
     """Build and stage the star schema.
 
@@ -65,7 +67,7 @@ def star_schema_build(
     reported). Returns ``(table_name, row_count)`` of the written tables.
     """
     report = report if report is not None else BuildReport()
-    raw = read_raw(spark, raw_root)
+    raw = read_raw(spark, raw_root, fmt=raw_format)
     pre = quality.row_counts({n: raw[n] for n in COUNTED_RAW_TABLES}).select(
         F.concat(F.lit("raw_count:"), "table_name").alias("check_name"), F.col("row_count").alias("value")
     ).unionByName(
@@ -117,7 +119,7 @@ def warehouse_load(
     staged_root: str,
     database: str,
     location: str | None = None,
-    buckets: int = wh.DEFAULT_BUCKETS,
+    buckets: int | None = None,
     mode: str = "overwrite",
 ) -> DataFrame:
     """Create the namespace and nine typed tables, load the staged tables into them
@@ -125,7 +127,9 @@ def warehouse_load(
     ``(table_name, row_count)`` of every loaded table except the calendar.
 
     Overwriting loads new tables first and puts them in place once all nine are filled,
-    so a refused load leaves the earlier tables as they were."""
+    so a refused load leaves the earlier tables as they were. Without ``buckets``, their
+    number follows from the size of the item fact."""
+    buckets = buckets or parts_for(staging.read_table(spark, staged_root, "fact_order_items").count())
     suffix = "__loading" if mode == "overwrite" else ""
     if suffix:
         wh.create_tables(spark, database, location=location, buckets=buckets, suffix=suffix)
@@ -157,10 +161,12 @@ def run_pipeline(
     resume: bool = True,
     report: BuildReport | None = None,
     strict: bool = False,
-    buckets: int = wh.DEFAULT_BUCKETS,
+    buckets: int | None = None,
+    raw_format: str = "parquet",
 ) -> DataFrame:
     """The whole flow in one call; returns the load reconciliation
-    ``(table_name, staged_count, loaded_count, matches)``.
+    ``(table_name, staged_count, loaded_count, matches)``. The raw exports are Parquet
+    tables or, with ``raw_format="csv"``, CSV files with a header.
 
     With ``resume``, a step recorded as finished in ``<out_root>/_progress`` by an
     earlier, stopped run is not repeated; every step overwrites its tables, so the end
@@ -173,7 +179,7 @@ def run_pipeline(
     progress = ensure_table(spark, progress_path, PROGRESS_SCHEMA)
     done = {r["step"] for r in progress.collect()} if resume else set()
     if "star" not in done:
-        star_schema_build(spark, raw_root, staged_root, snapshot_root, report, strict)
+        star_schema_build(spark, raw_root, staged_root, snapshot_root, report, strict, raw_format)
         _record(spark, progress_path, "star")
     if "rollup" not in done:
         seller_kpi_rollup(spark, staged_root, report)

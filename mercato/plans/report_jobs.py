@@ -37,7 +37,7 @@ def seller_kpis_table(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     m = Marketplace(spark, root)
-    return K.headline_kpis(m.seller_kpis, m.fact_order_items, m.fact_reviews)
+    return K.headline_from_facts(m.fact_order_items, m.dim_seller, m.fact_reviews)
 
 
 def top_sellers_by_revenue(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:

@@ -158,7 +158,7 @@ def bad_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def broadcast_dim_join(spark: SparkSession, root: str) -> DataFrame:
     """Item fact left-joined to the seller and product dimensions, each replicated to
-    every task when its row count is within the broadcast bound."""
+    every task if its size allows."""
     m = Marketplace(spark, root)
     sellers = m.dim_seller.select("seller_id", "seller_state")
     products = m.dim_product.select("product_id", "category_english")
@@ -171,10 +171,11 @@ def broadcast_dim_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def bucketed_join(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
+def bucketed_join(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Store items and sellers bucketed by seller_id (items sorted by purchase date in
     each bucket) and join them bucket to bucket, with no exchange of either side."""
     m = Marketplace(spark, root)
+    buckets = buckets or _parts(m)
     db, _ = _fresh_database(spark, "bucketed_join")
     L.write_bucketed(m.fact_order_items, f"{db}.fact_order_items", "seller_id", buckets, "purchase_date")
     L.write_bucketed(m.dim_seller, f"{db}.dim_seller", "seller_id", buckets)
@@ -184,16 +185,17 @@ def bucketed_join(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame
     return j.select("order_id", "order_item_id", "seller_id", "seller_state", "seller_city", "item_total", "purchase_date")
 
 
-def _layout_partitions(spark: SparkSession) -> int:
-    return max(8, spark.sparkContext.defaultParallelism)
+def _parts(m: Marketplace) -> int:
+    """Files or buckets for the item fact, which has about as many rows as the order lines."""
+    return L.parts_for(m.raw("order_lines").count())
 
 
 def sorted_layout(spark: SparkSession, root: str, lo: dt.date = RANGE_LO, hi: dt.date = RANGE_HI) -> DataFrame:
     """Rewrite the item fact in purchase-date order, then run the date-range revenue
     query over the rewritten table; the date filter is pushed into the scan."""
     out = run_folder(spark, "sorted_layout")
-    items = Marketplace(spark, root).fact_order_items
-    staging.write_table(L.cluster_by(items, "purchase_date", _layout_partitions(spark), "order_id"), out, "fact_order_items")
+    m = Marketplace(spark, root)
+    staging.write_table(L.cluster_by(m.fact_order_items, "purchase_date", _parts(m), "order_id"), out, "fact_order_items")
     return K.revenue_by_seller(staging.read_table(spark, out, "fact_order_items"), lo, hi)
 
 
@@ -202,8 +204,8 @@ def shuffled_layout(
 ) -> DataFrame:
     """Rewrite the item fact in a seeded random order, then run the same query."""
     out = run_folder(spark, "shuffled_layout")
-    items = Marketplace(spark, root).fact_order_items
-    staging.write_table(L.shuffle_rows(items, seed, _layout_partitions(spark)), out, "fact_order_items")
+    m = Marketplace(spark, root)
+    staging.write_table(L.shuffle_rows(m.fact_order_items, seed, _parts(m)), out, "fact_order_items")
     return K.revenue_by_seller(staging.read_table(spark, out, "fact_order_items"), lo, hi)
 
 
@@ -213,12 +215,10 @@ def layout_skip_report(
     """Files and rows a 32-day purchase-date scan must read in the sorted and the
     shuffled layout of the item fact (one row per layout)."""
     out = run_folder(spark, "layout_skip_report")
-    items = Marketplace(spark, root).fact_order_items
-    n = _layout_partitions(spark)
+    m = Marketplace(spark, root)
+    items, n = m.fact_order_items, _parts(m)
     staging.write_table(L.cluster_by(items, "purchase_date", n, "order_id"), out, "sorted")
     staging.write_table(L.shuffle_rows(items, seed, n), out, "shuffled")
     return L.skip_report(spark, f"{out}/sorted.parquet", "purchase_date", lo, hi, "sorted").unionByName(
         L.skip_report(spark, f"{out}/shuffled.parquet", "purchase_date", lo, hi, "shuffled")
     )
-
-

@@ -9,6 +9,10 @@ from mercato.schemas import RAW_DDL, raw_schema
 from mercato.session import table_path
 
 
+# Exports without free text: no field holds a line break, so their files can be split.
+ONE_LINE_TABLES = {"order_headers", "order_lines", "order_payments"}
+
+
 def conform_raw(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of raw table ``name`` by name, cast to the declared types.
 
@@ -18,19 +22,21 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw export ``name`` stored as ``<root>/<name>.parquet``.
+def read_raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw export ``name`` stored as ``<root>/<name>.parquet``, or as ``.csv``.
 
     The declared schema is given to the reader, so no footer is read to infer it, the
     columns come out in their declared types, and only the columns a query uses are
     scanned.
     """
+    if fmt == "csv":
+        return read_csv_table(spark, f"{root.rstrip('/')}/{name}.csv", name)
     return spark.read.schema(raw_schema(name)).parquet(table_path(root, name))
 
 
-def read_raw(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
+def read_raw(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read every raw export (or ``names``) under ``root``; scans stay lazy."""
-    return {n: read_raw_table(spark, root, n) for n in (names or RAW_DDL)}
+    return {n: read_raw_table(spark, root, n, fmt) for n in (names or RAW_DDL)}
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -48,7 +54,7 @@ def read_csv_table(
     spark: SparkSession,
     path,
     name: str,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
 ) -> DataFrame:
     """Read raw CSV exports (a path or a list of paths) with a header row into the
@@ -56,10 +62,11 @@ def read_csv_table(
 
     Every field is read as text first and bound by header name, then cast: this keeps
     leading zeros of zip prefixes, ignores extra columns and accepts any column order.
-    Quoted fields may hold line breaks and doubled quotes; ``multi_line`` must stay on for
-    such files, which makes each file a single split, so large exports should arrive
-    as many files.
+    Quoted fields may hold doubled quotes and, with ``multi_line``, line breaks. That makes
+    each file a single split, so it is off by default for ``ONE_LINE_TABLES``.
     """
+    if multi_line is None:
+        multi_line = name not in ONE_LINE_TABLES
     text = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)

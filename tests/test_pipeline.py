@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.plans import pipeline as P
 from mercato.session import run_folder
+from mercato.sources.raw import write_csv_table
 from tests import golden
 
 
@@ -74,3 +75,15 @@ def test_next_run_reads_new_exports_and_a_refused_load_keeps_the_tables(spark, t
     with pytest.raises(Exception, match="(?i)seller_state|length|exceed"):
         loaded()
     assert spark.table(f"{db}.fact_orders").count() == 4 and spark.table(f"{db}.dim_seller").count() == 4
+
+
+def test_csv_and_parquet_exports_load_the_same_tables(spark, tmp_path):
+    for name, df in golden.raw_tables(spark).items():
+        df.write.parquet(str(tmp_path / "raw" / f"{name}.parquet"))
+        write_csv_table(df, str(tmp_path / "raw" / f"{name}.csv"))
+    loaded = {}
+    for fmt in ("parquet", "csv"):
+        db = f"{fmt}_{uuid.uuid4().hex[:8]}"
+        P.run_pipeline(spark, str(tmp_path / "raw"), str(tmp_path / fmt), db, str(tmp_path / f"{fmt}-db"), raw_format=fmt)
+        loaded[fmt] = [_rows(spark.table(f"{db}.{t}")) for t in ("seller_kpis", "dim_product", "dim_customer", "fact_payments")]
+    assert loaded["csv"] == loaded["parquet"] and all(loaded["csv"])
