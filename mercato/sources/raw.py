@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.schemas import RAW_DDL, raw_schema
 from mercato.session import table_path
@@ -50,6 +54,49 @@ def missing_columns(spark: SparkSession, path: str, name: str) -> list[str]:
     return [f.name for f in raw_schema(name).fields if f.name not in header]
 
 
+def _local(path: str) -> str:
+    """One spelling for local paths, which Spark's sources write with one or three slashes."""
+    return path.replace("file:///", "file:/", 1)
+
+
+def csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Column names of many CSV files by path, found in one job; empty for an empty file."""
+    lines = spark.read.text(paths).select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    first = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header")).collect()
+    found = {_local(unquote(r["path"])): next(csv.reader([r["header"].lstrip("\ufeff")]), []) for r in first}
+    return {p: found.get(_local(p), []) for p in paths}
+
+
+def misfit_files(
+    spark: SparkSession, paths: list[str], header: list[str], name: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
+) -> set[str]:
+    """Those of the CSV files, all with the same ``header``, that hold a broken row or a
+    value that is not of its column's declared type."""
+    broken = "_broken_row"
+    text = (
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*header, broken]]))
+        .option("header", True)
+        .option("multiLine", name not in ONE_LINE_TABLES)
+        .option("escape", '"')
+        .option("columnNameOfCorruptRecord", broken)
+        .csv(paths)
+    )
+    misfit = F.col(broken).isNotNull()
+    for f in raw_schema(name).fields:
+        value = F.col(f.name)
+        is_time = f.dataType.typeName() == "timestamp_ntz"
+        typed = F.try_to_timestamp(value, F.lit(timestamp_format)) if is_time else value.try_cast(f.dataType)
+        misfit |= value.isNotNull() & typed.isNull()
+    rows = text.where(misfit).select(F.col("_metadata.file_path").alias("path")).distinct().collect()
+    found = {_local(unquote(r["path"])) for r in rows}
+    return {p for p in paths if _local(p) in found}
+
+
 def read_csv_table(
     spark: SparkSession,
     path,

@@ -1,21 +1,24 @@
 """Landing-zone ingest: raw CSV exports picked up as they arrive in a folder.
 
 The stream tracks files, not rows: its source lists new CSV files (only their paths
-are read), and each micro-batch validates every new file's header against the
+are read), and each micro-batch checks every new file's header and values against the
 declared raw schema. Accepted files are appended to the raw table, rejected files are
 recorded with the reason. Both writes replace the micro-batch's own partition, so a
 batch replayed after a failure leaves no duplicates, and the stream's checkpoint makes
-a restarted job neither read a file twice nor skip one.
+a restarted job neither read a file twice nor skip one. Files without a single byte are
+passed over.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.schemas import raw_schema
-from mercato.sources.raw import missing_columns, read_csv_table
+from mercato.sources.raw import csv_headers, misfit_files, read_csv_table
 from mercato.streaming.upsert import ensure_table
 
 BATCH = "_batch"
@@ -28,6 +31,28 @@ def _write_batch_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
+def sort_files(spark: SparkSession, paths: list[str], name: str) -> tuple[list[list[str]], dict[str, str]]:
+    """Valid files of raw table ``name``, in lists with equal headers, and the reason why
+    each of the others is set aside."""
+    alike: dict[tuple, list[str]] = {}
+    bad = {}
+    for path, header in (csv_headers(spark, paths) if paths else {}).items():
+        missing = [f.name for f in raw_schema(name).fields if f.name not in header]
+        if missing:
+            bad[path] = "missing columns: " + ", ".join(missing)
+        elif len(set(header)) < len(header):
+            bad[path] = "repeated columns"
+        else:
+            alike.setdefault(tuple(header), []).append(path)
+    good = []
+    for header, some in alike.items():
+        misfits = misfit_files(spark, some, list(header), name)
+        bad |= dict.fromkeys(misfits, "values not of the declared types")
+        if len(misfits) < len(some):
+            good.append([p for p in some if p not in misfits])
+    return good, bad
+
+
 def ingest_landing_zone(
     spark: SparkSession,
     landing: str,
@@ -35,7 +60,7 @@ def ingest_landing_zone(
     rejects_path: str,
     checkpoint: str,
     name: str = "order_headers",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     once: bool = True,
 ) -> DataFrame:
     """Append every valid CSV file arriving under ``landing`` to the raw table at
@@ -58,18 +83,13 @@ def ingest_landing_zone(
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         paths = sorted(r["path"] for r in batch.collect())
-        good, bad = [], []
-        for p in paths:
-            missing = missing_columns(session, p, name)
-            if missing:
-                bad.append((p, "missing columns: " + ", ".join(missing), batch_id))
-            else:
-                good.append(p)
+        good, bad = sort_files(session, paths, name)
         if good:
-            rows = read_csv_table(session, good, name).withColumn(BATCH, F.lit(batch_id).cast("long"))
-            _write_batch_partition(rows, table_path)
+            rows = reduce(DataFrame.unionByName, [read_csv_table(session, some, name) for some in good])
+            _write_batch_partition(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), table_path)
         if bad:
-            _write_batch_partition(session.createDataFrame(bad, REJECT_SCHEMA), rejects_path)
+            rejected = [(path, reason, batch_id) for path, reason in bad.items()]
+            _write_batch_partition(session.createDataFrame(rejected, REJECT_SCHEMA), rejects_path)
 
     writer = files.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     q = (writer.trigger(availableNow=True) if once else writer).start()
