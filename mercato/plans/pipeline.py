@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators import kpis as K
 from mercato.operators import quality, star
-from mercato.operators.kpis import headline_kpis, seller_kpis
 from mercato.operators.layout import parts_for
 from mercato.operators.reports import top_sellers
 from mercato.schemas import COUNTED_RAW_TABLES, RECONCILED_TABLES, SNAPSHOT_RAW_NAMES, STAR_TABLES, WAREHOUSE
@@ -26,6 +26,9 @@ from mercato.streaming.upsert import ensure_table
 
 log = logging.getLogger("mercato.pipeline")
 
+# The staged sums and counts from which the rollup's means follow.
+KPI_SUMS = "seller_kpi_sums"
+
 
 @dataclass
 class BuildReport:
@@ -102,14 +105,17 @@ def seller_kpi_rollup(
 ) -> DataFrame:
     """Build the seller rollup from the staged item fact, seller dimension and review
     fact, store it as ``seller_kpis`` beside them (replacing earlier output), report
-    the headline figures and the top five sellers, and return the stored rollup."""
+    the headline figures and the top five sellers, and return the stored rollup. The sums
+    behind its means are stored too, for a typed load to round exactly."""
     report = report if report is not None else BuildReport()
     items = staging.read_table(spark, staged_root, "fact_order_items")
     sellers = staging.read_table(spark, staged_root, "dim_seller")
     reviews = staging.read_table(spark, staged_root, "fact_reviews")
-    staging.write_table(seller_kpis(items, sellers, reviews), staged_root, "seller_kpis")
+    staging.write_table(K.seller_kpi_measures(items, sellers, reviews), staged_root, KPI_SUMS)
+    sums = staging.read_table(spark, staged_root, KPI_SUMS)
+    staging.write_table(K.kpis_from_measures(sums), staged_root, "seller_kpis")
     stored = staging.read_table(spark, staged_root, "seller_kpis")
-    report.headline += _log_rows("headline", headline_kpis(stored, items, reviews).collect())
+    report.headline += _log_rows("headline", K.headline_kpis(stored, items, reviews).collect())
     report.top5 += _log_rows("top5", top_sellers(stored, 5).drop("seller_city").collect())
     return stored
 
@@ -134,7 +140,11 @@ def warehouse_load(
     if suffix:
         wh.create_tables(spark, database, location=location, buckets=buckets, suffix=suffix)
     for name in WAREHOUSE:
-        wh.load_table(staging.read_table(spark, staged_root, name), database, name, mode, suffix)
+        if name == "seller_kpis":
+            rows = K.typed_kpis_from_measures(staging.read_table(spark, staged_root, KPI_SUMS))
+        else:
+            rows = staging.read_table(spark, staged_root, name)
+        wh.load_table(rows, database, name, mode, suffix)
     if suffix:
         wh.swap_in(spark, database, WAREHOUSE, suffix)
     return wh.loaded_counts(spark, database, RECONCILED_TABLES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import kpis as K
 from mercato.operators import reports as R
+from mercato.operators import trends
 from mercato.plans.inputs import Marketplace
 from mercato.plans.star_jobs import with_star
 
@@ -90,6 +91,12 @@ def date_range_revenue(spark: SparkSession, root: str, lo=RANGE_LO, hi=RANGE_HI)
     return K.revenue_by_seller(Marketplace(spark, root).fact_order_items, lo, hi)
 
 
+def seller_kpi_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's last 90 days at every month end."""
+    m = Marketplace(spark, root)
+    return trends.seller_kpi_trends(m.fact_order_items, m.fact_reviews)
+
+
 def monthly_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     return K.monthly_seller_revenue(Marketplace(spark, root).fact_order_items)
 

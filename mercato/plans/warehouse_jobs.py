@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import kpis as K
 from mercato.operators import layout as L
 from mercato.plans import pipeline as P
+from mercato.plans import stored_reports
 from mercato.plans.inputs import Marketplace
 from mercato.plans.report_jobs import DATE_RANGE_REVENUE_SQL, RANGE_HI, RANGE_LO
 from mercato.plans.star_jobs import STAR_ROW_COUNTS_SQL, with_star
@@ -185,6 +186,26 @@ def bucketed_join(spark: SparkSession, root: str, buckets: int | None = None) ->
     return j.select("order_id", "order_item_id", "seller_id", "seller_state", "seller_city", "item_total", "purchase_date")
 
 
+def declared_table_layout(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Store the star tables and the rollup by their declared keys and measure the files:
+    rows, keys split over buckets and unsorted files per table. Item rows are distributed
+    by seller here, for joins with other tables of sellers."""
+    m = Marketplace(spark, root)
+    buckets = buckets or _parts(m)
+    db, _ = _fresh_database(spark, "declared_table_layout")
+    reports = []
+    for name, df in {**m.star_tables(), "seller_kpis": m.seller_kpis}.items():
+        distribution = "seller_id" if name == "fact_order_items" else WAREHOUSE[name].distribution
+        L.write_by_keys(df, f"{db}.{name}", distribution, WAREHOUSE[name].sort_key, buckets)
+        reports.append(L.stored_keys_report(spark.table(f"{db}.{name}"), name, distribution, WAREHOUSE[name].sort_key))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def stored_report_pack(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the star tables and the rollup, then answer all reports from those alone."""
+    return stored_reports.report_pack(spark, _staged(spark, root, "stored_report_pack"))
+
+
 def _parts(m: Marketplace) -> int:
     """Files or buckets for the item fact, which has about as many rows as the order lines."""
     return L.parts_for(m.raw("order_lines").count())

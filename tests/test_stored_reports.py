@@ -7,6 +7,7 @@ import pytest
 from mercato.__main__ import main
 from mercato.plans import pipeline, report_jobs
 from mercato.plans import stored_reports as S
+from mercato.sources.staging import read_table
 from tests.test_plans import plan_text
 
 
@@ -33,6 +34,24 @@ def test_stored_reports_equal_those_from_raw_exports(spark, sf0001, staged, tmp_
     assert _rows(spark.read.parquet(out)) == _rows(report_jobs.top_sellers_by_order_count(spark, sf0001, 5))
 
 
+def test_report_pack_holds_every_report(spark, staged):
+    pack = S.report_pack(spark, staged).cache()
+    for by in ("total_revenue", "order_count", "on_time_rate", "avg_review_score"):
+        top = pack.where(f"report = 'top_{by}'").orderBy("position")
+        assert [r["position"] for r in top.collect()] == list(range(1, top.count() + 1))
+        expected = S.top_sellers(spark, staged, 10, by)
+        assert top.select(expected.columns).collect() == expected.collect()
+    best = S.top_sellers(spark, staged, 1).first()["seller_id"]
+    detail = S.seller_detail(spark, staged, best)
+    assert _rows(pack.where("report = 'seller_detail'").select(detail.columns)) == _rows(detail)
+    figures = ["on_time_rate", "avg_delay_days", "order_count"]
+    assert _rows(pack.where("report = 'fulfillment_all'").select(figures)) == _rows(S.fulfillment(spark, staged).select(figures))
+    states = pack.where("report = 'fulfillment_state'").collect()
+    assert len(states) == read_table(spark, staged, "dim_seller").where("seller_state <> ''").select("seller_state").distinct().count()
+    for r in states[:3]:
+        assert _rows(S.fulfillment(spark, staged, r["seller_state"]).select(figures)) == [tuple(r[c] for c in figures)]
+
+
 def test_top_sellers_read_the_rollup_only(spark, staged):
     plan = plan_text(S.top_sellers(spark, staged))
     locations = [line for line in plan.splitlines() if line.startswith("Location")]
