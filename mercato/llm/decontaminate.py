@@ -1,8 +1,8 @@
 """Find training documents that hold benchmark items, also paraphrased or edited.
 
-Every item is cut into runs of five words. Its seeds are the rare ones among them, not the
-turns of phrase that far more documents hold than the rest of the item. A document with a seed is aligned with the item around that place by the
-Smith-Waterman algorithm on words, which allows changed, missing and added words.
+Every run of five words of an item is a seed. A document with a seed is aligned with the
+item around that place by the Smith-Waterman algorithm on words, which allows changed,
+missing and added words.
 Documents never move: the benchmark goes to them, in blocks of bounded size.
 """
 
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from mercato.llm.words import WordReader, portions, window_hashes
 
 SEED_WORDS = 5
-# A run is no seed if it stands in more than so many times the documents that hold the
-# item's median run. At least half of the runs that occur at all are seeds.
-COMMON_TIMES = 10
 BLOCK_CHARACTERS = 16_000_000
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -63,23 +60,6 @@ def _inside(words, count: int) -> np.ndarray:
     return np.where(whole, owner, -1)
 
 
-def _count_seeds(seeds: Seeds):
-    """How many documents hold each seed: (seed, n), summed within a batch."""
-
-    def run(batches):
-        reader = WordReader(PUNCTUATION, lower=True)
-        for batch in portions(batches):
-            words = reader.read(batch.column("text"))
-            runs = window_hashes(words.hashes, SEED_WORDS)
-            at, owner = seeds.find(runs), _inside(words, len(runs))
-            at = at[owner[at] >= 0]
-            pairs = np.unique(np.stack([runs[at], owner[at].astype(np.uint64)], axis=1), axis=0)
-            found, n = np.unique(pairs[:, 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["seed", "n"])
-
-    return run
-
-
 class Aligner:
     """Aligns the texts of a column with the items that share a seed with them."""
 
@@ -149,25 +129,12 @@ def _blocks(benchmark: DataFrame):
             yield [k[0] for k in kept], [k[1] for k in kept]
 
 
-def _aligners(docs: DataFrame, benchmark: DataFrame, least: float):
-    """An aligner for each block of the benchmark, with the seeds that are rare in ``docs``."""
-    docs = docs.select("text")
+def _aligners(benchmark: DataFrame, least: float):
+    """An aligner for each block of the benchmark."""
     for ids, items in _blocks(benchmark):
         runs = [window_hashes(w, SEED_WORDS) for w in items]
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        every = Seeds(np.concatenate(runs), owner, np.concatenate([np.arange(len(r)) for r in runs]))
-        counts = docs.mapInArrow(_count_seeds(every), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        known = {r.seed: r.n for r in counts.collect()}
-        rare = []
-        for r in runs:
-            documents = np.array([known.get(h, 0) for h in r.view(np.int64).tolist()])
-            usual = np.median(documents[documents > 0]) if documents.any() else 0
-            rare.append(np.flatnonzero(documents <= COMMON_TIMES * usual))
-        seeds = Seeds(
-            np.concatenate([r[k] for r, k in zip(runs, rare, strict=True)]),
-            np.repeat(np.arange(len(runs)), [len(k) for k in rare]),
-            np.concatenate(rare),
-        )
+        seeds = Seeds(np.concatenate(runs), owner, np.concatenate([np.arange(len(r)) for r in runs]))
         yield Aligner(seeds, ids, items, least)
 
 
@@ -183,7 +150,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     docs = docs.select("doc_id", "text")
     schema = "doc_id long, item_id long, score double, begin long, end long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for aligner in _aligners(docs, benchmark, least):
+    for aligner in _aligners(benchmark, least):
         found = found.union(docs.mapInArrow(_reported(aligner), schema))
     return found
 
@@ -191,6 +158,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
     kept = docs
-    for aligner in _aligners(docs, benchmark, least):
+    for aligner in _aligners(benchmark, least):
         kept = kept.mapInArrow(_dropped(aligner), docs.schema)
     return kept

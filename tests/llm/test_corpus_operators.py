@@ -197,6 +197,16 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert decontaminate.contaminated_passages(empty, benchmark.limit(0)).count() == 0
 
 
+def test_many_equal_edited_copies_of_a_benchmark_item_are_found(spark):
+    words = [f"made{i}" for i in range(17)]
+    edited = " ".join("changed" if i in (5, 11) else w for i, w in enumerate(words))
+    texts = [(0, " ".join(words)), *((i, f"page{i} {edited}") for i in range(1, 41))]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.contaminated_passages(table, benchmark).collect()} == set(range(41))
+    assert decontaminate.without_contaminated(table, benchmark).count() == 0
+
+
 def test_licence_rules(spark, empty):
     texts = [
         (1, "CC-BY; cc by, all rights RESERVED. GNU General Public License, version 3"),
