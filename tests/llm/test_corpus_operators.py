@@ -207,6 +207,42 @@ def test_many_equal_edited_copies_of_a_benchmark_item_are_found(spark):
     assert decontaminate.without_contaminated(table, benchmark).count() == 0
 
 
+def test_every_alignment_with_a_benchmark_item_is_found(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "HITS", 50)
+    rng = random.Random(4)
+    vocabulary = [f"made{i}" for i in range(60)]
+    items = [rng.choices(vocabulary, k=k) for k in (5, 6, 9, 15, 15, 17, 30, 45)]
+    texts = [" ".join("changed" if i % 5 == 4 else w for i, w in enumerate(items[6]))]
+    for k in range(400):
+        copy = []
+        for word in items[k % 8]:
+            edit = rng.random() * 2.5
+            copy += [[], [rng.choice(vocabulary)], [word, rng.choice(vocabulary)]][int(edit * 5)] if edit < 0.6 else [word]
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randint(0, 40)) + copy + rng.choices(vocabulary, k=9)))
+    numbers = {w: i for i, w in enumerate([*vocabulary, "changed"])}
+    arrays = [np.array([numbers[w] for w in t.split()]) for t in texts]
+    wanted = [np.array([numbers[w] for w in item]) for item in items]
+    expected = {
+        (d, i): score / len(item)
+        for d, text in enumerate(arrays)
+        for i, item in enumerate(wanted)
+        if (score := decontaminate.align(item, text)[0]) >= 0.6 * len(item)
+    }
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    table, best = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), {}
+    for r in decontaminate.contaminated_passages(table, benchmark).collect():
+        best[r.doc_id, r.item_id] = max(r.score, best.get((r.doc_id, r.item_id), 0))
+    assert (0, 6) in best and best == expected
+
+
+def test_every_copy_in_a_long_text_is_placed():
+    item, other = np.arange(20), np.arange(100, 130)
+    text = np.concatenate([*[item] * 30, *[other, item[:14], item] * 9])
+    found = sorted(decontaminate.places(item, text, 12.0, 36), key=lambda f: f[1])
+    assert [f[1:] for f in found[:30]] == [(20 * i, 20 * i + 20) for i in range(30)]
+    assert [f[0] for f in found] == [20.0] * 30 + [14.0, 20.0] * 9
+
+
 def test_licence_rules(spark, empty):
     texts = [
         (1, "CC-BY; cc by, all rights RESERVED. GNU General Public License, version 3"),
