@@ -1,7 +1,9 @@
 """Packing of documents into training sequences of related texts.
 
-Documents are spread over shards of bounded size. Each shard has a BM25 inverted index
-over the token ids of its whole texts. A seed document opens a sequence, and the unused
+Documents are spread over shards of about equal size by what they say: a tree of planes,
+grown on a sample, parts the documents' BM25 vectors so that similar ones stay together.
+Each shard has a BM25 inverted index over the token ids of its whole texts, weighted by how
+common each id is in all documents. A seed document opens a sequence, and the unused
 documents that the index ranks best for it fill the rest. The one that no longer fits is
 cut, and what is left of it seeds the next sequence. So every sequence is full, save the
 last of a shard.
@@ -14,44 +16,187 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.stages import staged
 from mercato.llm.tokens import TextTokenizer
-from mercato.llm.words import portions
+from mercato.llm.words import mix, portions
 
 SHARD_DOCUMENTS = 2048
+SHARD_SAMPLE = 32
+DIMENSIONS = 128
+# Further dimensions, filled from doc_id, by which large groups of equal texts are parted.
+SPREAD = 8
 QUERY_TERMS = 16
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
 END_ID = 0
 
 
+def _planes(ids: bytes) -> bytes:
+    """All first bytes of the 32-bit numbers, then all second ones, and so on: packs better."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    """The numbers that ``_planes`` took apart."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
 def _tokenized(path: str):
     def run(batches):
         tokenizer, end = TextTokenizer(path), np.array([END_ID], "<u4").tobytes()
         for batch in portions(batches, 256):
-            ids = [tokenizer.encode(t or "") for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"]
-            )
+            ids = [_planes(tokenizer.encode(t or "") + end) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return run
+
+
+def _distinct(doc: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids of a document and their counts; ``scratch`` has a slot for each id."""
+    order = np.arange(len(doc))
+    scratch[doc] = order
+    slots = scratch[doc]
+    kept = slots == order
+    return doc[kept], np.bincount(slots, minlength=len(doc))[kept]
+
+
+def _count_terms(batches):
+    """(term, documents, tokens): how many documents hold each id, and how often in all."""
+    documents = tokens = np.zeros(0, np.int64)
+    for batch in portions(batches, 256):
+        docs = [_numbers(d) for d in batch.column("ids").to_pylist()]
+        if docs:
+            every = np.concatenate(docs)
+            size = max(len(tokens), int(every.max()) + 1)
+            scratch = np.empty(size, np.int64)
+            once = np.concatenate([_distinct(d, scratch)[0] for d in docs])
+            more = np.bincount(once, minlength=size), np.bincount(every, minlength=size)
+            documents, tokens = (m + np.pad(t, (0, size - len(t))) for m, t in zip(more, (documents, tokens), strict=True))
+    term = np.flatnonzero(tokens)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(x, pa.int64()) for x in (term, documents[term], tokens[term])], names=["term", "documents", "tokens"]
+    )
+
+
+class Statistics:
+    """How common each term is in all documents, and their mean length."""
+
+    def __init__(self, terms, documents, tokens):
+        df = np.zeros(max(terms, default=END_ID) + 1, np.int64)
+        df[terms] = documents
+        # Every document ends with END_ID.
+        self.documents = int(df[END_ID])
+        self.mean_length = sum(tokens) / max(1, self.documents)
+        self.idf = np.log(1 + (self.documents - df + 0.5) / (df + 0.5))
+        self.shared = df > 1
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths) -> np.ndarray:
+        """BM25 weights of terms that stand ``counts`` times in documents of these lengths."""
+        norm = K1 * (1 - B + B * lengths / self.mean_length)
+        return self.idf[terms] * counts * (K1 + 1) / (counts + norm)
+
+
+class Vectors:
+    """Short vectors of documents: random projections of their BM25 weights."""
+
+    def __init__(self, statistics: Statistics):
+        self.statistics = statistics
+        self.axes = np.random.default_rng(1).standard_normal((len(statistics.idf), DIMENSIONS), np.float32)
+        self.axes[~statistics.shared] = 0
+        self.scratch = np.empty(len(statistics.idf), np.int64)
+
+    def of(self, batch: pa.RecordBatch) -> np.ndarray:
+        out = np.zeros((batch.num_rows, DIMENSIONS + SPREAD), np.float32)
+        for row, data in zip(out, batch.column("ids").to_pylist(), strict=True):
+            doc = _numbers(data)
+            terms, counts = _distinct(doc, self.scratch)
+            vector = self.statistics.weights(terms, counts, len(doc)).astype(np.float32) @ self.axes[terms]
+            row[:DIMENSIONS] = vector / max(float(np.linalg.norm(vector)), 1e-9)
+        names = batch.column("doc_id").fill_null(0).to_numpy().astype(np.int64).view(np.uint64)
+        spread = mix(mix(names[:, None] * np.uint64(SPREAD) + np.arange(1, SPREAD + 1, dtype=np.uint64)))
+        out[:, DIMENSIONS:] = (spread >> np.uint64(40)).astype(np.float32) / (1 << 24) / 100
+        return out
+
+
+class Planes:
+    """A tree of planes that parts vectors into ``shards`` about equal, coherent shares."""
+
+    def __init__(self, sample: np.ndarray, shards: int):
+        self.normals, self.bounds, self.below = [], [], []
+        self.root = self._grow(sample, 0, shards, np.random.default_rng(2))
+        self.normals = np.array(self.normals, np.float32).reshape(-1, sample.shape[1])
+        self.bounds, self.below = np.array(self.bounds, np.float32), np.array(self.below, np.int64).reshape(-1, 2)
+
+    def _grow(self, sample: np.ndarray, first: int, shards: int, rng) -> int:
+        """The node for shards from ``first`` on; a single shard n is the node -1 - n."""
+        if shards == 1:
+            return -1 - first
+        left = shards // 2
+        normal, bound = np.zeros(sample.shape[1], np.float32), 0.0
+        if len(sample) > 1:
+            a, b = sample[rng.choice(len(sample), 2, replace=False)]
+            for _ in range(8):
+                normal = a - b
+                along = sample @ normal
+                bound = np.quantile(along, left / shards)
+                low = along <= bound
+                if low.all():
+                    break
+                a, b = sample[~low].mean(axis=0), sample[low].mean(axis=0)
+        low = sample @ normal <= bound
+        node = len(self.bounds)
+        self.normals.append(normal)
+        self.bounds.append(bound)
+        self.below.append((0, 0))
+        self.below[node] = (
+            self._grow(sample[low], first, left, rng),
+            self._grow(sample[~low], first + left, shards - left, rng),
+        )
+        return node
+
+    def shards(self, vectors: np.ndarray) -> np.ndarray:
+        node = np.full(len(vectors), self.root)
+        while len(at := np.flatnonzero(node >= 0)):
+            here = node[at]
+            high = np.einsum("ij,ij->i", vectors[at], self.normals[here]) > self.bounds[here]
+            node[at] = self.below[here, high.astype(np.int64)]
+        return -1 - node
+
+
+def _sampled(statistics: Statistics):
+    def run(batches):
+        vectors = Vectors(statistics)
+        for batch in portions(batches, 256):
+            found = pa.array([v.tobytes() for v in vectors.of(batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "vector"])
+
+    return run
+
+
+def _sharded(statistics: Statistics, planes: Planes):
+    def run(batches):
+        vectors = Vectors(statistics)
+        for batch in portions(batches, 256):
+            yield batch.append_column("shard", pa.array(planes.shards(vectors.of(batch)), pa.int64()))
 
     return run
 
 
 class BM25:
-    """An inverted index over documents given as arrays of term numbers."""
+    """An inverted index over documents given as arrays of token ids."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], statistics: Statistics):
         lengths = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs)), lengths)
         every = np.concatenate(docs)
-        numbers = np.cumsum(np.bincount(every) > 0)
+        present = np.bincount(every) > 0
+        numbers = np.cumsum(present)
         terms, ids = int(numbers[-1]), numbers[every] - 1
         pairs, counts = np.unique(ids * len(docs) + owner, return_counts=True)
         term, self.owner = pairs // len(docs), pairs % len(docs)
         self.bounds = np.searchsorted(term, np.arange(terms + 1))
         df = np.diff(self.bounds)
-        self.idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weight = self.idf[term] * counts * (K1 + 1) / (counts + norm[self.owner])
+        self.weight = statistics.weights(np.flatnonzero(present)[term], counts, lengths[self.owner])
         self.size = len(docs)
         # A document's query: its heaviest terms that some other document holds.
         shared = np.flatnonzero(df[term] > 1)
@@ -102,18 +247,17 @@ def pack(lengths: list[int], related, size: int) -> list[tuple[int, int, int, in
             queue = related(doc, free).tolist()
 
 
-def _pack_shard(size: int):
+def _pack_shard(size: int, statistics: Statistics):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        data, names_in = table.column("ids").to_pylist(), table.column("doc_id").to_pylist()
-        docs = [np.frombuffer(d, "<u4") for d in data]
-        index = BM25(docs)
+        docs, names_in = [_numbers(d) for d in table.column("ids").to_pylist()], table.column("doc_id").to_pylist()
+        index = BM25(docs, statistics)
         pieces = pack([len(d) for d in docs], index.neighbours, size)
         shard = table.column("shard")[0].as_py() << 32
         rows = [
-            (names_in[d], start, n, data[d][4 * start : 4 * (start + n)], len(docs[d]), shard + sequence, offset)
+            (names_in[d], start, n, docs[d][start : start + n].tobytes(), len(docs[d]), shard + sequence, offset)
             for d, start, n, sequence, offset in pieces
         ]
         kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
@@ -131,14 +275,20 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataF
     sequence_id, offset), ids as little-endian 32-bit numbers. A shard's last sequence may
     be shorter than ``size``.
     """
-    docs = docs.select("doc_id", "text")
-    shards = max(1, -(-docs.count() // SHARD_DOCUMENTS))
-    ids = docs.mapInArrow(_tokenized(tokenizer), "doc_id long, ids binary")
-    return (
-        ids.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(
-            _pack_shard(size),
-            "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-        )
+    ids = staged(docs.select("doc_id", "text").mapInArrow(_tokenized(tokenizer), "doc_id long, ids binary"), "token-ids")
+    terms = ids.mapInArrow(_count_terms, "term long, documents long, tokens long").groupBy("term")
+    counts = terms.agg(F.sum("documents"), F.sum("tokens")).collect()
+    statistics = Statistics(*([r[i] for r in counts] for i in range(3)))
+    shards = -(-statistics.documents // SHARD_DOCUMENTS)
+    if shards > 1:
+        one_in = max(1, SHARD_DOCUMENTS // SHARD_SAMPLE)
+        some = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+        sample = some.mapInArrow(_sampled(statistics), "doc_id long, vector binary").orderBy("doc_id", "vector").collect()
+        vectors = np.frombuffer(b"".join(r.vector for r in sample), np.float32).reshape(-1, DIMENSIONS + SPREAD)
+        ids = ids.mapInArrow(_sharded(statistics, Planes(vectors, shards)), "doc_id long, ids binary, shard long")
+    else:
+        ids = ids.withColumn("shard", F.lit(0).cast("long"))
+    return ids.groupBy("shard").applyInArrow(
+        _pack_shard(size, statistics),
+        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

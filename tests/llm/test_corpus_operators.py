@@ -139,6 +139,22 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed_sequences(empty, path).count() == 0
 
 
+def test_related_documents_are_packed_together_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
+    rng = random.Random(6)
+    topics = [["".join(rng.choices("bcdfglmnprst", k=6)) for _ in range(30)] for _ in range(16)]
+    texts = [(i, " ".join(rng.choices(topics[i % 16], k=20))) for i in range(640)]
+    same = [(i, "one text that many documents share") for i in range(640, 960)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.packed_sequences(spark.createDataFrame(texts + same, "doc_id long, text string"), path, 512).collect()
+    shards, sequences = {}, {}
+    for p in pieces:
+        shards.setdefault(p.sequence_id >> 32, set()).add(p.doc_id)
+        sequences.setdefault(p.sequence_id, []).append(p.doc_id % 16 if p.doc_id < 640 else 16)
+    assert sum(map(len, shards.values())) == 960 and len(shards) > 12 and max(map(len, shards.values())) <= 120
+    assert np.mean([s.count(max(s, key=s.count)) / len(s) for s in sequences.values()]) > 0.7
+
+
 def test_urls_follow_the_longest_rule_and_else_the_model(spark):
     urls = [f"https://a{i}.{'example.org/es' if i % 2 else 'good.org/en'}/{i}" for i in range(200)]
     more = ["HTTP://Sub.Example.ORG/en/12?x=/es/", "http://example.org/EN/1", "no scheme", None, "", "x://com/fr/", "http://badorg/"]
