@@ -219,32 +219,31 @@ class BM25:
 def pack(lengths: list[int], related, size: int) -> list[tuple[int, int, int, int, int]]:
     """Lay documents into sequences: (document, start, length, sequence, offset) a piece.
 
-    ``related(doc, free)`` ranks unused documents for a seed. Without any, the next
-    unused one follows.
+    ``related(doc, free)`` ranks unused documents for a seed, and is asked again when those
+    are used up. If it has none, the next unused one follows and becomes the seed.
     """
     free = np.ones(len(lengths), bool)
     pieces, following = [], 0
-    sequence, filled, queue = 0, 0, []
+    sequence, filled, queue, seed = 0, 0, [], 0
     while True:
         doc = next((d for d in queue if free[d]), None)
+        if doc is None and filled:
+            queue = related(seed, free).tolist()
+            doc = queue[0] if queue else None
         if doc is None:
             while following < len(lengths) and not free[following]:
                 following += 1
             if following == len(lengths):
                 return pieces
-            doc = following
+            doc = seed = following
         free[doc] = False
-        if not filled:
-            queue = related(doc, free).tolist()
         start = 0
         while start < lengths[doc]:
             length = min(size - filled, lengths[doc] - start)
             pieces.append((doc, start, length, sequence, filled))
             start, filled = start + length, filled + length
             if filled == size:
-                sequence, filled, queue = sequence + 1, 0, []
-        if start and filled and not queue:
-            queue = related(doc, free).tolist()
+                sequence, filled, queue, seed = sequence + 1, 0, [], doc
 
 
 def _pack_shard(size: int, statistics: Statistics):

@@ -139,6 +139,15 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed_sequences(empty, path).count() == 0
 
 
+def test_short_related_documents_fill_a_whole_sequence():
+    def related(doc, free):
+        return np.flatnonzero(free & (np.arange(len(free)) % 2 == doc % 2))[:16]
+
+    pieces = packing.pack([10] * 80, related, 400)
+    assert [{p[0] % 2 for p in pieces if p[3] == sequence} for sequence in (0, 1)] == [{0}, {1}]
+    assert len(pieces) == 80
+
+
 def test_related_documents_are_packed_together_in_many_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
     rng = random.Random(6)
