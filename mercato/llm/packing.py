@@ -32,13 +32,18 @@ END_ID = 0
 
 
 def _planes(ids: bytes) -> bytes:
-    """All first bytes of the 32-bit numbers, then all second ones, and so on: packs better."""
-    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit numbers in fewer bytes: all first bytes, all second ones, up to the last in use."""
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T
+    used = max(1, int(np.frombuffer(ids, "<u4").max()).bit_length() + 7 >> 3)
+    return bytes([used]) + planes[:used].tobytes()
 
 
 def _numbers(planes: bytes) -> np.ndarray:
     """The numbers that ``_planes`` took apart."""
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+    used = planes[0]
+    out = np.zeros(((len(planes) - 1) // used, 4), np.uint8)
+    out[:, :used] = np.frombuffer(planes, np.uint8, offset=1).reshape(used, -1).T
+    return out.view("<u4")[:, 0]
 
 
 def _tokenized(path: str):
@@ -187,16 +192,18 @@ class BM25:
 
     def __init__(self, docs: list[np.ndarray], statistics: Statistics):
         lengths = np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(len(docs)), lengths)
-        every = np.concatenate(docs)
-        present = np.bincount(every) > 0
-        numbers = np.cumsum(present)
-        terms, ids = int(numbers[-1]), numbers[every] - 1
-        pairs, counts = np.unique(ids * len(docs) + owner, return_counts=True)
-        term, self.owner = pairs // len(docs), pairs % len(docs)
-        self.bounds = np.searchsorted(term, np.arange(terms + 1))
+        scratch = np.empty(len(statistics.idf), np.int64)
+        held, counts = zip(*(_distinct(d, scratch) for d in docs), strict=True)
+        owner = np.repeat(np.arange(len(docs)), [len(h) for h in held])
+        held, counts = np.concatenate(held), np.concatenate(counts)
+        # Numbers of 16 bits are sorted much faster.
+        order = np.argsort(held.astype(np.uint16) if len(scratch) <= 1 << 16 else held, kind="stable")
+        held, self.owner = held[order], owner[order]
+        first = np.concatenate([[True], held[1:] != held[:-1]])
+        term = np.cumsum(first) - 1
+        self.bounds = np.append(np.flatnonzero(first), len(held))
         df = np.diff(self.bounds)
-        self.weight = statistics.weights(np.flatnonzero(present)[term], counts, lengths[self.owner])
+        self.weight = statistics.weights(held, counts[order], lengths[self.owner])
         self.size = len(docs)
         # A document's query: its heaviest terms that some other document holds.
         shared = np.flatnonzero(df[term] > 1)
