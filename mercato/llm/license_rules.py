@@ -110,7 +110,7 @@ ijg | 60 | independent jpeg | this software is based in part on the work of the
 ipl-1.0 | 65 | ibm public | ibm public license( (v|version )?1( 0)?)?
 isc | 70 | isc | isc license
 isc | 65 | permission to use | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-jpl | 40 | json | the software shall be used for good not evil
+jpl | 40 | good not evil | the software shall be used for good not evil
 lgpl-2.0 | 75 | library general | (gnu )?library general public license( (v|version )?2( 0)?)?
 lgpl-2.1 | 75 | lesser general | (gnu )?lesser general public license (v|version )?2 1
 lgpl-3.0 | 75 | lesser general | (gnu )?lesser general public license (v|version )?3( 0)?
@@ -166,7 +166,7 @@ zlib | 65 | zlib | zlib( libpng)? license
 zlib | 60 | as is without any express | this software is provided as is without any express or implied warranty in no event will the authors be held liable
 zpl-2.1 | 65 | zope | zope public license( (v|version )?2 [01])?
 proprietary | 45 | proprietary | (proprietary and confidential|confidential and proprietary)
-proprietary | 45 | unauthorized | unauthori[sz]ed (copying|use|reproduction|distribution)( or distribution)? of this (file|software|work|document|material)
+proprietary | 45 | unauthori | unauthori[sz]ed (copying|use|reproduction|distribution)( or distribution)? of this (file|software|work|document|material)
 proprietary | 45 | written permission | (may not be )?reproduced .{0,60}?without (the )?(prior |express )*written permission
 proprietary | 40 | license agreement | end user license agreement
 warranty-disclaimer | 20 | warrant | without warranty of any kind

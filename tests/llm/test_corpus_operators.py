@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from mercato.llm import decontaminate, jaccard_join, nearest, packing, substring_dedup
 from mercato.llm.chat import conversation_digests
 from mercato.llm.fm_index import earliest_owner
-from mercato.llm.licenses import license_summary
+from mercato.llm.license_rules import rules
+from mercato.llm.licenses import detections, license_summary, normalised
 from mercato.llm.quality import score_quality
 from mercato.llm.sharding import permuted, shuffled_shards
 from mercato.llm.tokens import TextTokenizer
@@ -139,6 +140,11 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed_sequences(empty, path).count() == 0
 
 
+def test_token_ids_survive_packing_into_planes():
+    for ids in ([0], [0, 0, 0], [1, 255], [256, 0], [65536, 3], [2**32 - 1, 0]):
+        assert packing._numbers(packing._planes(np.array(ids, "<u4").tobytes())).tolist() == ids
+
+
 def test_short_related_documents_fill_a_whole_sequence():
     def related(doc, free):
         return np.flatnonzero(free & (np.arange(len(free)) % 2 == doc % 2))[:16]
@@ -268,6 +274,12 @@ def test_every_copy_in_a_long_text_is_placed():
     assert [f[0] for f in found] == [20.0] * 30 + [14.0, 20.0] * 9
 
 
+def test_licence_keywords_let_all_spellings_through():
+    texts = ("Unauthorised copying of this file", "The Software shall be used for Good, not Evil.")
+    found = [detections(normalised(text)[0], rules()) for text in texts]
+    assert [[d[2] for d in f] for f in found] == [["proprietary"], ["jpl"]]
+
+
 def test_licence_rules(spark, empty):
     texts = [
         (1, "CC-BY; cc by, all rights RESERVED. GNU General Public License, version 3"),
