@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from mercato.llm.decontaminate import contaminated_passages
 from mercato.llm.jaccard_join import similar_documents
 from mercato.llm.licenses import license_summary
-from mercato.llm.nearest import top_k, whole_vectors
+from mercato.llm.line_dedup import drop_frequent_lines
+from mercato.llm.nearest import top_k
 from mercato.llm.packing import packed_sequences
 from mercato.llm.quality import score_quality
 from mercato.llm.sharding import shuffled_shards
+from mercato.llm.stages import staged
 from mercato.llm.substring_dedup import remove_repeats
 from mercato.llm.url_filter import filter_urls
+from mercato.llm.vector_codes import codebook_digest, compress
+from mercato.llm.vectors import whole_vectors
 from mercato.session import table_path
 
 
@@ -79,3 +83,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Licence labels of every document."""
     return license_summary(table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as one hex byte per part, with its error and that of its label."""
+    codes, codebooks = compress(whole_vectors(table(spark, root, "embeddings"), 4096, keep=("label",)))
+    codes = staged(codes, "codes")
+    byte = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.array_join(byte, "").alias("code"), "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def frequent_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses for being common, and a digest of what it keeps."""
+    kept = drop_frequent_lines(table(spark, root, "documents"))
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mercato.llm.stages import staged
+from mercato.llm.vectors import matrix
 
 SHARD_VECTORS = 4096
 GROUP_QUERIES = 4096
@@ -97,18 +98,6 @@ def search(
     return best, np.where(names == np.iinfo(np.int64).max, -1, names)
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of a list column, with zeros after the shorter ones."""
-    column = column.combine_chunks()
-    lengths = np.diff(column.offsets.to_numpy())
-    flat = column.flatten().to_numpy()
-    if len(lengths) and (lengths == width).all():
-        return flat.reshape(-1, width)
-    out = np.zeros((len(lengths), width), np.int64)
-    out[np.arange(width) < lengths[:, None]] = flat
-    return out
-
-
 def _search_shard(k: int):
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         kinds = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]
@@ -118,8 +107,8 @@ def _search_shard(k: int):
         ids = queries.column("query_id").to_numpy()
         floor = queries.column("floor").to_numpy()
         scores, names = search(
-            _matrix(queries.column("vector"), width), ids, floor,
-            _matrix(vectors.column("vector"), width), vectors.column("vec_id").to_numpy(), k,
+            matrix(queries.column("vector"), width), ids, floor,
+            matrix(vectors.column("vector"), width), vectors.column("vec_id").to_numpy(), k,
         )
         hit = names >= 0
         who = np.broadcast_to(ids[:, None], names.shape)
@@ -128,18 +117,6 @@ def _search_shard(k: int):
     return run
 
 
-def whole_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """(vec_id, vector) with components floor(scale * x); unusable vectors are left out.
-
-    Those are null or hold null, infinite or NaN components.
-    """
-    x = F.col("embedding").cast("array<double>")
-    fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(F.coalesce(fine, F.lit(False))).select(
-        "vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
-    )
-
-
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products between each query and all other vectors.
 

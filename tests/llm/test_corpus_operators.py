@@ -24,6 +24,7 @@ from mercato.llm.quality import score_quality
 from mercato.llm.sharding import permuted, shuffled_shards
 from mercato.llm.tokens import TextTokenizer
 from mercato.llm.url_filter import filter_urls
+from mercato.llm.vectors import whole_vectors
 
 DOCS = "doc_id long, text string, hub string, n long, row int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,7 +110,7 @@ def test_top_k_equals_all_inner_products(spark, monkeypatch):
     rows = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)]
     rows += [(i, [0.5] * 6) for i in range(300, 420)]
     odd = [(500, None), (501, [1.0, None]), (502, [float("nan")] * 6), (503, [float("inf")] * 6), (504, []), (505, [2.0])]
-    vectors = nearest.whole_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
+    vectors = whole_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
     usable = {i: np.floor(1024 * np.array([*v, *[0.0] * (6 - len(v))])) for i, v in [*rows, *odd[4:]]}
     expected = {}
     for q in [i for i in usable if i % 20 == 0]:
