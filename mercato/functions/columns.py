@@ -19,6 +19,24 @@ def ntz_literal(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970 to a zoneless timestamp, whatever the session's time zone."""
+    t = _col(ts)
+    minutes = (F.unix_date(F.to_date(t)) * F.lit(24).cast("long") + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def wall_time(micros) -> Column:
+    """The zoneless timestamp of :func:`wall_micros`."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def event_time(ts) -> Column:
+    """A zoneless timestamp as an event time for watermarks, which need a zoned one. It
+    reads the wall clock as UTC, so no hour is repeated or skipped."""
+    return F.timestamp_micros(wall_micros(ts))
+
+
 def calendar_days(start, end) -> Column:
     """Signed calendar days from ``start`` to ``end`` (dates of the timestamps).
 
@@ -50,9 +68,14 @@ def month_start(d) -> Column:
     return F.trunc(_col(d), "month")
 
 
+def plain_text(c) -> Column:
+    """Text without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
 def normalized_status(c) -> Column:
     """Order status with surrounding white space removed and lower-cased."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return plain_text(c)
 
 
 def ratio(num, den) -> Column:

@@ -47,6 +47,14 @@ RAW_DDL: dict[str, str] = {
     "category_names": "product_category_name string, product_category_name_english string",
 }
 
+# Feeds that come besides the exports: orders as messages, and notices of sellers' addresses.
+FEED_DDL: dict[str, str] = {
+    "order_arrivals": "order_id string, order_purchase_timestamp timestamp_ntz, arrived_at timestamp_ntz",
+    "merchant_addresses": (
+        "seller_id string, valid_from timestamp_ntz, seller_zip_code_prefix string, seller_city string, seller_state string"
+    ),
+}
+
 # The seven exports whose row counts the build reports (the category lookup is left out).
 COUNTED_RAW_TABLES = [
     "order_headers",
@@ -98,9 +106,9 @@ _PARSED: dict[str, T.StructType] = {}
 
 
 def raw_schema(name: str) -> T.StructType:
-    """Declared schema of raw export ``name`` (parsed once per process)."""
+    """Declared schema of raw export or feed ``name`` (parsed once per process)."""
     if name not in _PARSED:
-        _PARSED[name] = T.StructType.fromDDL(RAW_DDL[name])
+        _PARSED[name] = T.StructType.fromDDL((RAW_DDL | FEED_DDL)[name])
     return _PARSED[name]
 
 

@@ -49,7 +49,8 @@ def stream_table(
     return conform_raw(reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}"), name)
 
 
-def _run(writer, once: bool) -> StreamingQuery:
+def run_stream(writer, once: bool) -> StreamingQuery:
+    """Start a stream; with ``once``, wait until it has processed what is there."""
     q = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         q.awaitTermination()
@@ -59,13 +60,13 @@ def _run(writer, once: bool) -> StreamingQuery:
 def _append(df: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
     ensure_table(df.sparkSession, out, df.schema)
     writer = df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), once)
+    return run_stream(writer.outputMode("append"), once)
 
 
 def _upsert(df: DataFrame, out: str, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
     create_keyed_table(df.sparkSession, out, df.schema)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return _run(writer.foreachBatch(lambda batch, batch_id: upsert_batch(batch, out, batch_id)), once)
+    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_batch(batch, out, batch_id)), once)
 
 
 def stream_fact_orders(source: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:

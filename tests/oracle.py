@@ -9,16 +9,16 @@ from collections import Counter
 
 import duckdb
 
-from mercato.schemas import RAW_DDL
+from mercato.schemas import FEED_DDL, RAW_DDL
 
 FLOAT_TOL = 1e-9
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with one view per raw export under ``root``."""
+    """DuckDB connection with one view per raw export and feed under ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_DDL:
+    for name in [*RAW_DDL, *FEED_DDL]:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
