@@ -168,7 +168,7 @@ def customer_repeat_purchases(order_headers: DataFrame, shoppers: DataFrame) ->
 
 def payment_mismatch_orders(order_lines: DataFrame, order_payments: DataFrame, tolerance: str = "1.00") -> DataFrame:
     """Orders whose distinct payments and distinct lines differ by more than
-    ``tolerance``, or that have only one side.
+    ``tolerance``, or that have only one side. A null price or freight counts 0.
 
     Each side is deduplicated and summed per order after moving once by ``order_id``;
     the two per-order tables are then co-partitioned, so the full outer join between
@@ -178,7 +178,7 @@ def payment_mismatch_orders(order_lines: DataFrame, order_payments: DataFrame, t
     lines = (
         distinct_by_key(order_lines, "order_id")
         .groupBy("order_id")
-        .agg(F.sum(F.coalesce(F.col("price"), zero) + F.col("freight_value")).alias("items_value"))
+        .agg(F.sum(F.coalesce(F.col("price"), zero) + F.coalesce(F.col("freight_value"), zero)).alias("items_value"))
     )
     pays = distinct_by_key(order_payments, "order_id").groupBy("order_id").agg(F.sum("payment_value").alias("paid_value"))
     j = lines.join(pays, "order_id", "full")

@@ -59,11 +59,13 @@ def require_seller(kpis: DataFrame, seller_id: str) -> list:
     return rows
 
 
-def fulfillment_summary(items: DataFrame, sellers: DataFrame | None = None, state: str | None = None) -> DataFrame:
+def fulfillment_summary(
+    items: DataFrame, sellers: DataFrame | None = None, state: str | None = None, distinct_orders: bool = False
+) -> DataFrame:
     """On-time rate, mean delay and a count, as one row.
 
     With no ``state`` (or an empty one) the scope is ``'all'`` and the count is of item
-    rows over the whole item fact. With a state, items are inner-joined to the seller
+    rows over the whole item fact, or with ``distinct_orders`` of orders. With a state, items are inner-joined to the seller
     rows of that exact state (repeated seller rows repeat items) and the count is of
     distinct orders. A global aggregate always yields one row, so an unknown state gives
     ``(null, null, 0)``.
@@ -73,7 +75,7 @@ def fulfillment_summary(items: DataFrame, sellers: DataFrame | None = None, stat
             F.lit("all").alias("scope"),
             ratio(F.sum(indicator("delivered_on_time")), F.count(F.lit(1))).alias("on_time_rate"),
             F.avg("delivery_delay_days").alias("avg_delay_days"),
-            F.count(F.lit(1)).alias("order_count"),
+            (F.count_distinct("order_id") if distinct_orders else F.count(F.lit(1))).alias("order_count"),
         )
     if sellers is None:
         raise ValueError("a state filter needs the seller dimension")

@@ -63,7 +63,7 @@ GROUP BY c.customer_unique_id
 """
 
 PAYMENT_MISMATCH_ORDERS_SQL = """
-WITH l AS (SELECT order_id, SUM(COALESCE(price, 0) + freight_value) AS items_value
+WITH l AS (SELECT order_id, SUM(COALESCE(price, 0) + COALESCE(freight_value, 0)) AS items_value
            FROM (SELECT DISTINCT * FROM order_lines) GROUP BY order_id),
 p AS (SELECT order_id, SUM(payment_value) AS paid_value
       FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_id),

@@ -27,7 +27,7 @@ from mercato.streaming.upsert import (
     latest_rows_of_key,
     latest_version_per_key,
     read_keyed_table,
-    upsert_batch,
+    upsert_and_compact,
 )
 from mercato.streaming.upsert import write_batch as _write_partition
 
@@ -57,7 +57,7 @@ def _upsert(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
     """Add a batch to the keyed table ``name`` and return the table's kept rows."""
     path, spark = _path(root, name), df.sparkSession
     create_keyed_table(spark, path, df.schema)
-    upsert_batch(df, path, batch_id)
+    upsert_and_compact(df, path, batch_id, PICKS[name])
     return read_keyed_table(spark, path, df.schema, PICKS[name]).drop(BATCH)
 
 

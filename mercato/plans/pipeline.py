@@ -21,7 +21,7 @@ from mercato.operators.reports import top_sellers
 from mercato.schemas import COUNTED_RAW_TABLES, RECONCILED_TABLES, SNAPSHOT_RAW_NAMES, STAR_TABLES, WAREHOUSE
 from mercato.sources import staging
 from mercato.sources import warehouse as wh
-from mercato.sources.raw import read_raw
+from mercato.sources.raw import exports_mark, read_raw
 from mercato.streaming.upsert import ensure_table
 
 log = logging.getLogger("mercato.pipeline")
@@ -154,12 +154,12 @@ def staged_counts(spark: SparkSession, staged_root: str, names) -> DataFrame:
     return quality.row_counts({n: staging.read_table(spark, staged_root, n) for n in names})
 
 
-# Steps of a run that finished; a resumed run skips them.
-PROGRESS_SCHEMA = "step string"
+# Steps of a run that finished, and the exports they read; a resumed run skips them.
+PROGRESS_SCHEMA = "step string, exports string"
 
 
-def _record(spark: SparkSession, progress_path: str, step: str) -> None:
-    spark.createDataFrame([(step,)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+def _record(spark: SparkSession, progress_path: str, step: str, exports: str) -> None:
+    spark.createDataFrame([(step, exports)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
 
 
 def run_pipeline(
@@ -179,21 +179,23 @@ def run_pipeline(
     tables or, with ``raw_format="csv"``, CSV files with a header.
 
     With ``resume``, a step recorded as finished in ``<out_root>/_progress`` by an
-    earlier, stopped run is not repeated; every step overwrites its tables, so the end
-    state equals one uninterrupted run.
+    earlier, stopped run is not repeated, unless an export has changed since; every step
+    overwrites its tables, so the end state equals one uninterrupted run.
     """
     staged_root = f"{out_root.rstrip('/')}/staged"
     snapshot_root = f"{out_root.rstrip('/')}/snapshot"
     progress_path = f"{out_root.rstrip('/')}/_progress"
     report = report if report is not None else BuildReport()
     progress = ensure_table(spark, progress_path, PROGRESS_SCHEMA)
-    done = {r["step"] for r in progress.collect()} if resume else set()
+    exports = exports_mark(spark, raw_root, raw_format)
+    done = {r["step"] for r in progress.collect() if r["exports"] == exports} if resume else set()
     if "star" not in done:
         star_schema_build(spark, raw_root, staged_root, snapshot_root, report, strict, raw_format)
-        _record(spark, progress_path, "star")
+        _record(spark, progress_path, "star", exports)
+        done.discard("rollup")
     if "rollup" not in done:
         seller_kpi_rollup(spark, staged_root, report)
-        _record(spark, progress_path, "rollup")
+        _record(spark, progress_path, "rollup", exports)
     loaded = warehouse_load(spark, staged_root, database, location, buckets)
     # The run is complete: the next one starts anew and reads the raw exports again.
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("overwrite").parquet(progress_path)

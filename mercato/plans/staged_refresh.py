@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import star
 from mercato.plans.pipeline import seller_kpi_rollup
@@ -22,11 +23,12 @@ def merge_orders(spark: SparkSession, staged: str, work: str, orders: DataFrame,
     which new table versions are made ready.
     """
     finish_replacement(spark, work)
-    changed = orders.select("order_id").distinct()
+    changed = orders.select(F.col("order_id").alias("changed")).distinct()
     new_orders = star.fact_orders(orders)
 
     def merged(name: str, new_rows: DataFrame) -> DataFrame:
-        return read_table(spark, staged, name).join(changed, "order_id", "left_anti").unionByName(new_rows)
+        same = F.col("order_id").eqNullSafe(F.col("changed"))
+        return read_table(spark, staged, name).join(changed, same, "left_anti").unionByName(new_rows)
 
     all_orders = merged("fact_orders", new_orders)
     tables = {

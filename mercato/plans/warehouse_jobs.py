@@ -138,25 +138,28 @@ def typed_seller_kpis(spark: SparkSession, root: str) -> DataFrame:
     return wh.conform(K.typed_kpis_from_measures(measures), WAREHOUSE["seller_kpis"])
 
 
-def bad_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Load the star tables and rollup into typed tables, setting aside every row
-    that breaks a declared constraint; returns the quarantine table."""
-    m = Marketplace(spark, root)
-    tables = {**m.star_tables(), "seller_kpis": m.seller_kpis}
-    db, folder = _fresh_database(spark, "bad_row_quarantine")
-    wh.create_tables(spark, db, location=f"{folder}/catalog")
-    checked_root = f"{folder}/checked"
+def load_clean_rows(spark: SparkSession, tables: dict[str, DataFrame], database: str, folder: str, buckets: int) -> DataFrame:
+    """Load tables into their typed versions, setting aside every row that breaks a
+    declared constraint; returns one row per broken constraint."""
+    wh.create_tables(spark, database, names=tables, location=f"{folder}/catalog", buckets=buckets)
     quarantined = []
     for name, df in tables.items():
         spec = WAREHOUSE[name]
-        staging.write_table(wh.quarantine_split(df, spec), checked_root, name)
-        checked = staging.read_table(spark, checked_root, name)
-        wh.clean_rows(checked, spec).write.insertInto(f"{db}.{name}", overwrite=True)
+        staging.write_table(wh.quarantine_split(df, spec), f"{folder}/checked", name)
+        checked = staging.read_table(spark, f"{folder}/checked", name)
+        wh.clean_rows(checked, spec).write.insertInto(f"{database}.{name}", overwrite=True)
         quarantined.append(wh.quarantine_rows(checked, spec))
     staging.write_table(reduce(DataFrame.unionByName, quarantined), folder, "quarantine")
     return staging.read_table(spark, folder, "quarantine")
 
 
+def bad_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star tables and the rollup; returns the rows that were set aside."""
+    m = Marketplace(spark, root)
+    db, folder = _fresh_database(spark, "bad_row_quarantine")
+    return load_clean_rows(spark, {**m.star_tables(), "seller_kpis": m.seller_kpis}, db, folder, _parts(m))
+
+
 def broadcast_dim_join(spark: SparkSession, root: str) -> DataFrame:
     """Item fact left-joined to the seller and product dimensions, each replicated to
     every task if its size allows."""

@@ -38,6 +38,17 @@ def read_raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.schema(raw_schema(name)).parquet(table_path(root, name))
 
 
+def exports_mark(spark: SparkSession, root: str, fmt: str = "parquet") -> str:
+    """A text that changes when any file of the raw exports does (name, size or time).
+
+    Files are listed, not read.
+    """
+    paths = [f"{root.rstrip('/')}/{name}.{fmt}" for name in RAW_DDL]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.sum(file)).first()[0])
+
+
 def read_raw(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read every raw export (or ``names``) under ``root``; scans stay lazy."""
     return {n: read_raw_table(spark, root, n, fmt) for n in (names or RAW_DDL)}

@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 
 from mercato.functions.columns import event_time, normalized_status, wall_micros, wall_time
 from mercato.streaming.jobs import run_stream
-from mercato.streaming.upsert import create_keyed_table, latest_version_per_key, read_keyed_table, upsert_batch
+from mercato.streaming.upsert import create_keyed_table, latest_version_per_key, read_keyed_table, upsert_and_compact
 
 # Times are microseconds; NEVER stands for a missing delivery and -NEVER for a missing promise.
 NEVER = 2**62
 STATE = "promised long, delivered long, cancelled boolean, shown string, passed boolean"
 CHANGES = "order_id string, promised long, resolved long, raised boolean"
 ALERTS = "order_id string, promised_at timestamp_ntz, resolved_at timestamp_ntz, raised boolean"
+LATEST = latest_version_per_key(["order_id"])
 NO_ALERT_STATUSES = ("canceled", "unavailable")
 
 
@@ -79,10 +80,10 @@ def overdue_alerts(
     alerts = changes.select("order_id", wall_time("promised").alias("promised_at"), wall_time("resolved").alias("resolved_at"), "raised")
     create_keyed_table(alerts.sparkSession, out, StructType.fromDDL(ALERTS))
     writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_batch(batch, out, batch_id)), once)
+    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_and_compact(batch, out, batch_id, LATEST)), once)
 
 
 def read_overdue_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts that stand, closed ones with their delivery."""
-    alerts = read_keyed_table(spark, out, StructType.fromDDL(ALERTS), latest_version_per_key(["order_id"]))
+    alerts = read_keyed_table(spark, out, StructType.fromDDL(ALERTS), LATEST)
     return alerts.where("raised").select("order_id", "promised_at", "resolved_at")

@@ -20,15 +20,19 @@ from mercato.schemas import raw_schema
 from mercato.sources.raw import conform_raw, read_raw_table
 from mercato.streaming.upsert import (
     BATCH,
+    Pick,
     create_keyed_table,
     ensure_table,
     latest_version_per_key,
     read_keyed_table,
-    upsert_batch,
+    upsert_and_compact,
 )
 
 # Files older than this, against the newest one seen, would be skipped unread.
 MAX_FILE_AGE = "36500d"
+# The kept rows of the running totals.
+LATEST_DAY = latest_version_per_key(["seller_id", "purchase_date"])
+LATEST_PAIR = latest_version_per_key(["seller_id", "order_id"])
 REVIEW_COLUMNS = ["order_id", "review_score", "review_creation_date"]
 
 
@@ -63,10 +67,10 @@ def _append(df: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQu
     return run_stream(writer.outputMode("append"), once)
 
 
-def _upsert(df: DataFrame, out: str, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
+def _upsert(df: DataFrame, out: str, checkpoint: str, mode: str, once: bool, pick: Pick) -> StreamingQuery:
     create_keyed_table(df.sparkSession, out, df.schema)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_batch(batch, out, batch_id)), once)
+    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_and_compact(batch, out, batch_id, pick)), once)
 
 
 def stream_fact_orders(source: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -84,7 +88,7 @@ def latest_review(df: DataFrame) -> DataFrame:
 def stream_latest_review(source: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the latest review of each order in the keyed table ``out`` as reviews
     arrive. A late review older than the kept one, or an exact repeat, changes nothing."""
-    return _upsert(source.select(*REVIEW_COLUMNS), out, checkpoint, "append", once)
+    return _upsert(source.select(*REVIEW_COLUMNS), out, checkpoint, "append", once, latest_review)
 
 
 def read_latest_review(spark: SparkSession, out: str) -> DataFrame:
@@ -108,12 +112,12 @@ def stream_daily_seller_revenue(
     """Keep :func:`daily_seller_revenue` current as lines arrive. Running totals live in
     the state store; each batch writes the groups it changed, so a late line updates its
     day and a repeated batch writes the same totals."""
-    return _upsert(daily_seller_revenue(lines, order_headers), out, checkpoint, "update", once)
+    return _upsert(daily_seller_revenue(lines, order_headers), out, checkpoint, "update", once, LATEST_DAY)
 
 
 def read_daily_seller_revenue(spark: SparkSession, out: str) -> DataFrame:
     schema = spark.read.parquet(f"{out}/batches").drop(BATCH).schema
-    t = read_keyed_table(spark, out, schema, latest_version_per_key(["seller_id", "purchase_date"]))
+    t = read_keyed_table(spark, out, schema, LATEST_DAY)
     return t.select("seller_id", "purchase_date", F.col("revenue").cast(K.MONEY).alias("revenue"), "item_rows")
 
 
@@ -134,13 +138,13 @@ def stream_seller_kpis(
         .join(reviews, "order_id", "left")
     )
     per_order = items.groupBy("seller_id", "order_id").agg(*K.order_measure_aggs())
-    return _upsert(per_order, out, checkpoint, "update", once)
+    return _upsert(per_order, out, checkpoint, "update", once, LATEST_PAIR)
 
 
 def read_stream_seller_kpis(spark: SparkSession, out: str, merchants: DataFrame) -> DataFrame:
     """The seller rollup from the stored sums, attached to the seller dimension."""
     schema = spark.read.parquet(f"{out}/batches").drop(BATCH).schema
-    pairs = read_keyed_table(spark, out, schema, latest_version_per_key(["seller_id", "order_id"]))
+    pairs = read_keyed_table(spark, out, schema, LATEST_PAIR)
     return K.kpis_from_measures(K.measures_for_seller_rows(K.measures_by_seller(pairs.drop(BATCH)), merchants))
 
 

@@ -69,6 +69,8 @@ def ingest_landing_zone(
     Returns the raw table's rows. The file paths of one micro-batch (at most
     ``max_files_per_trigger``) are the only data brought to the driver.
     """
+    ensure_table(spark, table_path, _landed_schema(name), BATCH)
+    ensure_table(spark, rejects_path, REJECT_SCHEMA, BATCH)
     files = (
         spark.readStream.format("binaryFile")
         .schema(FILE_LISTING_SCHEMA)
@@ -98,12 +100,15 @@ def ingest_landing_zone(
     return read_landed(spark, table_path, name)
 
 
+def _landed_schema(name: str) -> T.StructType:
+    return T.StructType([*raw_schema(name).fields, T.StructField(BATCH, T.LongType())])
+
+
 def read_landed(spark: SparkSession, table_path: str, name: str) -> DataFrame:
-    """Rows of the raw table built by :func:`ingest_landing_zone` (empty if none yet)."""
-    schema = T.StructType([*raw_schema(name).fields, T.StructField(BATCH, T.LongType())])
-    return ensure_table(spark, table_path, schema, BATCH).drop(BATCH)
+    """Rows of the raw table built by :func:`ingest_landing_zone`."""
+    return spark.read.schema(_landed_schema(name)).parquet(table_path).drop(BATCH)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Files set aside by :func:`ingest_landing_zone`, with the reason."""
-    return ensure_table(spark, rejects_path, REJECT_SCHEMA, BATCH)
+    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)

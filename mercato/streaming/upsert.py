@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 BATCH = "_batch"
 VERSION_SCHEMA = "up_to long"
 
+# Batches between two compactions of a table that a stream keeps.
+COMPACT_EVERY = 50
+
 Pick = Callable[[DataFrame], DataFrame]
 
 
@@ -75,13 +78,25 @@ def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType, pick:
 def compact(spark: SparkSession, path: str, schema: T.StructType, pick: Pick, up_to: int) -> None:
     """Store the kept rows as of the finished batch ``up_to``, for shorter reads.
 
-    A stop on the way leaves a folder that nobody reads; the next try replaces it.
+    Starts from the version before. A stop on the way leaves a folder that nobody reads;
+    the next try replaces it. A version that is already stored stays as it is.
     """
-    rows = spark.read.schema(_with_batch(schema)).parquet(f"{path}/batches").where(F.col(BATCH) <= up_to)
-    pick(rows).write.mode("overwrite").parquet(f"{path}/compacted/up_to={up_to}")
+    last = _last_version(spark, path)
+    if last is not None and last >= up_to:
+        return
+    rows = read_keyed_table(spark, path, schema, lambda df: pick(df.where(F.col(BATCH) <= up_to)))
+    rows.write.mode("overwrite").parquet(f"{path}/compacted/up_to={up_to}")
     spark.createDataFrame([(up_to,)], VERSION_SCHEMA).write.mode("append").parquet(f"{path}/versions")
 
 
+def upsert_and_compact(df: DataFrame, path: str, batch_id: int, pick: Pick, every: int = COMPACT_EVERY) -> None:
+    """Add a batch, and compact the table after every so many of them."""
+    schema = _with_batch(df.schema)
+    upsert_batch(df, path, batch_id)
+    if (batch_id + 1) % every == 0:
+        compact(df.sparkSession, path, schema, pick, batch_id)
+
+
 def latest_version_per_key(keys: list[str]) -> Pick:
     """Keep, per key, the row written by the latest batch."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.plans import pipeline as P
 from mercato.session import run_folder
-from mercato.sources.raw import write_csv_table
+from mercato.sources.raw import exports_mark, write_csv_table
 from tests import golden
 
 
@@ -26,7 +26,7 @@ def test_resume_after_stop_gives_the_same_result(spark, sf0001):
     # A run stopped after staging the star tables, then started again.
     stopped = f"{whole}/b"
     P.star_schema_build(spark, sf0001, f"{stopped}/staged", f"{stopped}/snapshot")
-    P._record(spark, f"{stopped}/_progress", "star")
+    P._record(spark, f"{stopped}/_progress", "star", exports_mark(spark, sf0001))
     db2 = f"pipeline_test_{uuid.uuid4().hex[:8]}"
     assert _rows(P.run_pipeline(spark, sf0001, stopped, db2, f"{whole}/b-catalog")) == expected
 
@@ -75,6 +75,10 @@ def test_next_run_reads_new_exports_and_a_refused_load_keeps_the_tables(spark, t
     with pytest.raises(Exception, match="(?i)seller_state|length|exceed"):
         loaded()
     assert spark.table(f"{db}.fact_orders").count() == 4 and spark.table(f"{db}.dim_seller").count() == 4
+    # The mended exports load, although the refused run had finished its earlier steps.
+    export(lambda name, df: df.where("order_id IN ('o1', 'o2')") if name == "order_headers" else df)
+    assert loaded()["fact_orders"] == 2
+    assert not [t for t in spark.catalog.listTables(db) if "__" in t.name]
 
 
 def test_csv_and_parquet_exports_load_the_same_tables(spark, tmp_path):

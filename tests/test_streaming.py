@@ -60,7 +60,11 @@ def test_restart_reads_every_file_once(spark, odd):
     upsert_batch(spark.createDataFrame(again.collect(), again.schema), out, last)
     kept = S.read_latest_review(spark, out)
     assert_same_rows(kept, duck_connection(odd), ST.STREAM_LATEST_REVIEW_SQL)
-    compact(spark, out, kept.schema, S.latest_review, last)
+    # The second version is made from the first and the batches after it.
+    for version in (last - 2, last, last):
+        compact(spark, out, kept.schema, S.latest_review, version)
+    opened = {f.split("/out/")[1].split("/")[1] for f in S.read_latest_review(spark, out).inputFiles() if "/batches/" not in f}
+    assert opened == {f"up_to={last}"}
     result = S.read_latest_review(spark, out)
     assert_same_rows(result, duck_connection(odd), ST.STREAM_LATEST_REVIEW_SQL)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import round_ratio_half_away
+from mercato.operators import star
+from mercato.plans.warehouse_jobs import load_clean_rows
 from mercato.schemas import WAREHOUSE
 from mercato.sources import warehouse as wh
+from tests import golden
 
 
 def _sellers(spark, rows):
@@ -94,3 +98,23 @@ def test_rounding_of_doubles_in_loads(spark):
     df = spark.createDataFrame([(0.12345,), (0.12344999999,), (-0.125,)], "x double")
     got = [r[0] for r in df.select(wh.rounded(F.col("x"), 4)).collect()]
     assert got == [Decimal("0.1235"), Decimal("0.1234"), Decimal("-0.1250")]
+
+
+def test_bad_rows_of_several_tables_are_set_aside_and_the_rest_is_loaded(spark, tmp_path):
+    """The faulty rows are made up for the test."""
+    built = star.build_star(golden.raw_tables(spark))
+    sellers = built["dim_seller"]
+    long_state = sellers.limit(1).withColumns({"seller_id": F.lit("bad"), "seller_state": F.lit("much too long")})
+    tables = {
+        "dim_seller": sellers.union(long_state).union(sellers.limit(1).withColumn("seller_id", F.lit(None).cast("string"))),
+        "fact_payments": built["fact_payments"].union(spark.sql("SELECT 'dear', CAST(1e12 AS decimal(20,2)), 1L")),
+        "fact_reviews": built["fact_reviews"],
+    }
+    db = f"quarantine_{uuid.uuid4().hex[:8]}"
+    found = load_clean_rows(spark, tables, db, str(tmp_path), 2)
+    assert {tuple(r) for r in found.collect()} == {
+        ("dim_seller", "too_long", "bad", "seller_state"),
+        ("dim_seller", "null_key", None, "seller_id"),
+        ("fact_payments", "overflow", "dear", "total_payment_value"),
+    }
+    assert {n: spark.table(f"{db}.{n}").count() for n in tables} == {n: built[n].count() for n in tables}
