@@ -46,16 +46,6 @@ def _numbers(planes: bytes) -> np.ndarray:
     return out.view("<u4")[:, 0]
 
 
-def _tokenized(path: str):
-    def run(batches):
-        tokenizer, end = TextTokenizer(path), np.array([END_ID], "<u4").tobytes()
-        for batch in portions(batches, 256):
-            ids = [_planes(tokenizer.encode(t or "") + end) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    return run
-
-
 def _distinct(doc: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids of a document and their counts; ``scratch`` has a slot for each id."""
     order = np.arange(len(doc))
@@ -65,22 +55,43 @@ def _distinct(doc: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndar
     return doc[kept], np.bincount(slots, minlength=len(doc))[kept]
 
 
-def _count_terms(batches):
-    """(term, documents, tokens): how many documents hold each id, and how often in all."""
-    documents = tokens = np.zeros(0, np.int64)
-    for batch in portions(batches, 256):
-        docs = [_numbers(d) for d in batch.column("ids").to_pylist()]
-        if docs:
-            every = np.concatenate(docs)
-            size = max(len(tokens), int(every.max()) + 1)
-            scratch = np.empty(size, np.int64)
-            once = np.concatenate([_distinct(d, scratch)[0] for d in docs])
-            more = np.bincount(once, minlength=size), np.bincount(every, minlength=size)
-            documents, tokens = (m + np.pad(t, (0, size - len(t))) for m, t in zip(more, (documents, tokens), strict=True))
-    term = np.flatnonzero(tokens)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(x, pa.int64()) for x in (term, documents[term], tokens[term])], names=["term", "documents", "tokens"]
-    )
+class TermCounts:
+    """How many documents hold each id, and how often it stands in all."""
+
+    def __init__(self):
+        self.documents = self.tokens = np.zeros(0, np.int64)
+
+    def add(self, docs: list[np.ndarray]) -> None:
+        every = np.concatenate(docs)
+        size = max(len(self.tokens), int(every.max()) + 1)
+        scratch = np.empty(size, np.int64)
+        once = np.concatenate([_distinct(d, scratch)[0] for d in docs])
+        more = np.bincount(once, minlength=size), np.bincount(every, minlength=size)
+        self.documents, self.tokens = (
+            m + np.pad(t, (0, size - len(t))) for m, t in zip(more, (self.documents, self.tokens), strict=True)
+        )
+
+    def rows(self) -> list[dict]:
+        term = np.flatnonzero(self.tokens)
+        columns = (x.tolist() for x in (term, self.documents[term], self.tokens[term]))
+        return [dict(zip(("term", "documents", "tokens"), row, strict=True)) for row in zip(*columns, strict=True)]
+
+
+def _tokenized(path: str):
+    """Token ids of each document, and after them a row with the task's term counts."""
+    count = pa.struct([(n, pa.int64()) for n in ("term", "documents", "tokens")])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(count))])
+
+    def run(batches):
+        tokenizer, end, counts = TextTokenizer(path), np.array([END_ID], "<u4").tobytes(), TermCounts()
+        for batch in portions(batches, 256):
+            ids = [tokenizer.encode(t or "") + end for t in batch.column("text").to_pylist()]
+            counts.add([np.frombuffer(i, "<u4") for i in ids])
+            columns = [batch.column("doc_id").cast(pa.int64()), pa.array(map(_planes, ids), pa.binary()), pa.nulls(len(ids), schema[2].type)]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+        yield pa.RecordBatch.from_pylist([{"counts": counts.rows()}], schema=schema)
+
+    return run
 
 
 class Statistics:
@@ -102,12 +113,14 @@ class Statistics:
 
 
 class Vectors:
-    """Short vectors of documents: random projections of their BM25 weights."""
+    """Short vectors of documents: each term adds its BM25 weight, with a random sign, to a
+    random dimension, which keeps inner products on average."""
 
     def __init__(self, statistics: Statistics):
         self.statistics = statistics
-        self.axes = np.random.default_rng(1).standard_normal((len(statistics.idf), DIMENSIONS), np.float32)
-        self.axes[~statistics.shared] = 0
+        rng = np.random.default_rng(1)
+        self.axes = rng.integers(0, DIMENSIONS, len(statistics.idf))
+        self.signs = rng.choice([-1.0, 1.0], len(statistics.idf)) * statistics.shared
         self.scratch = np.empty(len(statistics.idf), np.int64)
 
     def of(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -115,7 +128,8 @@ class Vectors:
         for row, data in zip(out, batch.column("ids").to_pylist(), strict=True):
             doc = _numbers(data)
             terms, counts = _distinct(doc, self.scratch)
-            vector = self.statistics.weights(terms, counts, len(doc)).astype(np.float32) @ self.axes[terms]
+            weights = self.statistics.weights(terms, counts, len(doc)) * self.signs[terms]
+            vector = np.bincount(self.axes[terms], weights, DIMENSIONS)
             row[:DIMENSIONS] = vector / max(float(np.linalg.norm(vector)), 1e-9)
         names = batch.column("doc_id").fill_null(0).to_numpy().astype(np.int64).view(np.uint64)
         spread = mix(mix(names[:, None] * np.uint64(SPREAD) + np.arange(1, SPREAD + 1, dtype=np.uint64)))
@@ -281,9 +295,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataF
     sequence_id, offset), ids as little-endian 32-bit numbers. A shard's last sequence may
     be shorter than ``size``.
     """
-    ids = staged(docs.select("doc_id", "text").mapInArrow(_tokenized(tokenizer), "doc_id long, ids binary"), "token-ids")
-    terms = ids.mapInArrow(_count_terms, "term long, documents long, tokens long").groupBy("term")
+    kinds = "doc_id long, ids binary, counts array<struct<term: long, documents: long, tokens: long>>"
+    tokenized = staged(docs.select("doc_id", "text").mapInArrow(_tokenized(tokenizer), kinds), "token-ids")
+    terms = tokenized.where("counts IS NOT NULL").select(F.inline("counts")).groupBy("term")
     counts = terms.agg(F.sum("documents"), F.sum("tokens")).collect()
+    ids = tokenized.where("ids IS NOT NULL").select("doc_id", "ids")
     statistics = Statistics(*([r[i] for r in counts] for i in range(3)))
     shards = -(-statistics.documents // SHARD_DOCUMENTS)
     if shards > 1:

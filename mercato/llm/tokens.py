@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
+from array import array
 
 import numpy as np
 
 # How byte-level BPE parts a text before merging.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# The same for texts whose white space stands alone. It looks nowhere ahead, so it is faster.
+PLAIN_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+SPACES = re.compile(r"\s\s")
 
 
 class TextTokenizer:
@@ -25,10 +30,10 @@ class TextTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        self.merger = self._merger(json.loads(self.tokenizer.to_str()), self.tokenizer.get_vocab())
+        self.mergers = self._mergers(json.loads(self.tokenizer.to_str()), self.tokenizer.get_vocab())
 
-    def _merger(self, spec: dict, vocabulary: dict[str, int]):
-        """The faster encoder, or None if the file doesn't allow it."""
+    def _mergers(self, spec: dict, vocabulary: dict[str, int]) -> list | None:
+        """The faster encoder for each of the two splits, or None if the file doesn't allow it."""
         merges = spec["model"].get("merges") or []
         joined = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in merges]
         ids = [vocabulary[m] for m in joined]
@@ -43,7 +48,7 @@ class TextTokenizer:
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in letters.values())}
         ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in self.special}
-        return tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return [tiktoken.Encoding("texts", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, PLAIN_SPLIT)]
 
     def plain(self, text: str) -> bytes:
         """Ids by the file's own tokenizer, as little-endian 32-bit numbers."""
@@ -51,6 +56,7 @@ class TextTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The same ids, by the faster encoder where it can give them."""
-        if self.merger is None or any(s in text for s in self.special):
+        if self.mergers is None or any(s in text for s in self.special):
             return self.plain(text)
-        return np.array(self.merger.encode_ordinary(text), "<u4").tobytes()
+        merger = self.mergers[SPACES.search(text) is None]
+        return np.frombuffer(array("I", merger.encode_ordinary(text)), np.uintc).astype("<u4", copy=False).tobytes()
