@@ -1,10 +1,11 @@
 """Similarity join of documents on their word n-grams.
 
-Texts whose n-gram sets are equal are one class from the start. Classes meet in groups:
-each class takes the smallest n-gram hash in each of 48 ranges, joins neighbouring
-ranges to 24 keys, and goes to the group of the smallest class under each of its keys.
-Two sets that reach the Jaccard bound of 0.85 share one such key but for a chance below
-1e-12. Inside a group the join is exact: an inverted index counts how many n-grams a
+Texts whose n-gram sets are equal are one class from the start. Classes meet in groups: a
+class goes to the group of the smallest class under each of its keys. A small set's keys are
+its first n-grams in the order of their hashes, as many as it takes for two sets that reach
+the bound to share one for certain. A set of 48 n-grams or more takes the smallest hash in
+each of 48 ranges and joins neighbouring ranges to 24 keys; two such sets that reach a
+Jaccard similarity of 0.8 share a key but for a chance of about 1e-10. Inside a group the join is exact: an inverted index counts how many n-grams a
 set shares with every other set; its lists are stored in blocks by the position of a set
 in size order, and blocks whose sizes rule out a match are skipped; and a set's counts
 are derived from those of the set before it, which is highly similar in sorted order, by
@@ -36,15 +37,32 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def range_keys(members: np.ndarray) -> np.ndarray:
-    """24 keys: smallest hashes of neighbouring ranges; an empty range takes the next one's."""
-    members = np.sort(mix(members))
+    """24 keys: smallest hashes of neighbouring ranges; an empty range takes the next one's.
+
+    ``members`` are mixed and sorted.
+    """
     at = np.searchsorted(members, np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES))
     least = members[at % len(members)]
     order = np.arange(RANGES // 2, dtype=np.uint64)
-    return mix(least[::2] * np.uint64(0x9E3779B97F4A7C15) + least[1::2] + order).view(np.int64)
+    return mix(least[::2] * np.uint64(0x9E3779B97F4A7C15) + least[1::2] + order)
+
+
+def group_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share at least one if they reach the bound.
+
+    Sets under 48 n-grams and all that can be similar to one of them have exact keys: of two
+    sets that reach the bound, each holds ``percent`` of the other's n-grams, so one of the
+    shared ones is among the first of both.
+    """
+    members, keys = np.sort(mix(members)), []
+    if len(members) >= RANGES:
+        keys.append(range_keys(members))
+    if percent * len(members) < 100 * RANGES:
+        keys.append(members[: len(members) - -(-percent * len(members) // 100) + 1])
+    return np.concatenate(keys).view(np.int64)
 
 
-def _sketches(width: int):
+def _sketches(width: int, percent: int):
     def run(batches):
         reader = WordReader(lower=True)
         for batch in portions(batches):
@@ -54,7 +72,7 @@ def _sketches(width: int):
                 s = shingle_set(words.of(i), width)
                 digest = xxhash.xxh3_128_intdigest(s.tobytes())
                 hi, lo = (digest >> 64) - (1 << 63), (digest & ((1 << 64) - 1)) - (1 << 63)
-                rows.append((len(s), hi, lo, range_keys(s) if len(s) else None))
+                rows.append((len(s), hi, lo, group_keys(s, percent) if len(s) else None))
             n, hi, lo, keys = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, hi, lo)), pa.array(keys, pa.list_(pa.int64()))],
@@ -164,7 +182,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     """
     docs = docs.select("doc_id", "text")
     sketches = staged(
-        docs.mapInArrow(_sketches(width), "doc_id long, n_shingles long, hi long, lo long, keys array<long>"),
+        docs.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, hi long, lo long, keys array<long>"),
         "sketches",
     )
     classes = sketches.where("n_shingles > 0").groupBy("hi", "lo").agg(F.min("doc_id").alias("first"))
