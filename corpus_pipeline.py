@@ -2,7 +2,8 @@
 
 Low-quality documents go first, then all but one of each group of near copies, then
 passages that earlier documents hold, then documents with benchmark items; what is left
-is packed into sequences.
+is packed into sequences. Rows with a null doc_id go through all stages like others, and of
+fully repeated rows one stays, unless their texts hold no word. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from mercato.llm.jaccard_join import similar_documents
 from mercato.llm.jobs import default_tokenizer, table
 from mercato.llm.packing import packed_sequences
 from mercato.llm.quality import accepted_documents
-from mercato.llm.stages import staged
+from mercato.llm.stages import numbered, staged, unnumbered
 from mercato.llm.substring_dedup import without_repeats
 
 
@@ -26,13 +27,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: five-word shingles, 0.8 alike."""
-    firsts = similar_documents(docs, width=5, percent=80).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    firsts = similar_documents(rows, width=5, percent=80).where("doc_id = component_id")
+    return unnumbered(rows.join(firsts.select("doc_id"), "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds."""
-    kept = without_repeats(docs)
+    kept = unnumbered(without_repeats(numbered(docs)), docs.columns)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
