@@ -32,8 +32,13 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return sliding_min(window_hashes(words, width), window - width + 1).view(np.int64)
 
 
+def _heads(anchors: np.ndarray) -> np.ndarray:
+    """Where each passage, a stretch of runs with one anchor, begins."""
+    return np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))[: len(anchors)]
+
+
 def _marks(window: int):
-    """(doc_id, n_words, hi, lo, anchors): size, digest of the words, distinct anchors."""
+    """(doc_id, n_words, hi, lo, anchors): size, digest of the words, an anchor a passage."""
 
     def run(batches):
         reader = WordReader()
@@ -46,7 +51,9 @@ def _marks(window: int):
                 n.append(len(mine))
                 hi.append((digest >> 64) - (1 << 63))
                 lo.append((digest & ((1 << 64) - 1)) - (1 << 63))
-                anchors.append(np.unique(_anchors(mine, window)) if len(mine) >= window else None)
+                anchors.append(_anchors(mine, window) if len(mine) >= window else None)
+                if anchors[-1] is not None:
+                    anchors[-1] = anchors[-1][_heads(anchors[-1])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, hi, lo)), pa.array(anchors, pa.list_(pa.int64()))],
                 names=["doc_id", "n_words", "hi", "lo", "anchors"],
@@ -67,7 +74,7 @@ def _passages(window: int):
             for i, doc in enumerate(batch.column("doc_id").to_pylist()):
                 mine = words.of(i)
                 anchors = _anchors(mine, window)
-                heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+                heads = _heads(anchors)
                 tails = np.append(heads[1:], len(anchors))
                 for kind, wanted in ((0, shared[i]), (1, common[i])):
                     keep = np.isin(anchors[heads], np.array(wanted, np.int64))
@@ -166,8 +173,8 @@ def repeated_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
         .where("a < b")
     )
     wanted = anchors.join(repeated, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("n") <= ANCHOR_PASSAGES, F.col("anchor"))).alias("shared"),
-        F.collect_list(F.when(F.col("n") > ANCHOR_PASSAGES, F.col("anchor"))).alias("common"),
+        F.collect_set(F.when(F.col("n") <= ANCHOR_PASSAGES, F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(F.col("n") > ANCHOR_PASSAGES, F.col("anchor"))).alias("common"),
     )
     passages = staged(
         docs.join(wanted, "doc_id").select("doc_id", "text", "shared", "common")

@@ -26,6 +26,8 @@ ORDER = 4
 BACKOFF = 2.0
 ALPHABET = 256
 PAD = "\u0002"
+# Grams whose ratios are sent to all tasks.
+BROADCAST_GRAMS = 10_000
 
 
 def url_host(url: Column) -> Column:
@@ -63,12 +65,14 @@ def gram_scores(urls: DataFrame) -> DataFrame:
     """Log-likelihood difference (accepted minus rejected) for each gram of ``urls``.
 
     ``urls`` has url and the 0/1 columns allow and block, which say whose model a URL
-    trains. Returns (gram, ratio).
+    trains. Returns (gram, n, ratio), n being how often the gram stands in all URLs.
     """
-    counts = _grams(urls, "allow", "block").groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    counts = _grams(urls, "allow", "block").groupBy("gram").agg(
+        F.sum("allow").alias("allow"), F.sum("block").alias("block"), F.count("*").alias("n")
+    )
     counts = staged(counts, "grams")
     total = counts.agg(F.sum("allow"), F.sum("block")).first()
-    model = counts.select("gram", F.lit(1 / ALPHABET).alias("p_allow"), F.lit(1 / ALPHABET).alias("p_block"))
+    model = counts.select("gram", "n", F.lit(1 / ALPHABET).alias("p_allow"), F.lit(1 / ALPHABET).alias("p_block"))
     for k in range(ORDER + 1):
         tail, context = F.substring("gram", ORDER + 1 - k, k + 1), F.substring("gram", ORDER + 1 - k, k)
         seen = counts.groupBy(tail.alias("tail")).agg(F.sum("allow").alias("n_allow"), F.sum("block").alias("n_block"))
@@ -81,8 +85,19 @@ def gram_scores(urls: DataFrame) -> DataFrame:
         chance = {
             f"p_{c}": (F.col(f"n_{c}") + BACKOFF * F.col(f"p_{c}")) / (F.col(f"of_{c}") + BACKOFF) for c in ("allow", "block")
         }
-        model = model.select("gram", *[v.alias(c) for c, v in chance.items()])
-    return model.select("gram", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
+        model = model.select("gram", "n", *[v.alias(c) for c, v in chance.items()])
+    return model.select("gram", "n", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
+
+
+def mean_ratios(grams: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(page_id, mean): the mean ratio of each page's grams.
+
+    The commonest grams, which nearly all URLs share, meet their ratios without a shuffle;
+    none of the others makes up more than one part in BROADCAST_GRAMS of all.
+    """
+    common = F.broadcast(ratios.orderBy(F.desc("n"), "gram").limit(BROADCAST_GRAMS).select("gram", "ratio"))
+    rest = grams.join(common, "gram", "left_anti").join(ratios.select("gram", "ratio"), "gram")
+    return grams.join(common, "gram").unionByName(rest).groupBy("page_id").agg(F.avg("ratio").alias("mean"))
 
 
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -99,8 +114,7 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     side = {c: F.coalesce((F.col("found.verdict") == c).cast("int"), F.lit(0)) for c in ("allow", "block")}
     judged = judged.withColumns({f"is_{c}": v for c, v in side.items()})
     training = judged.select("url", *[(F.col(f"is_{c}") * (fold != 0).cast("int")).alias(c) for c in side])
-    ratios = gram_scores(training)
-    scores = staged(_grams(judged, "page_id").join(ratios, "gram").groupBy("page_id").agg(F.avg("ratio").alias("mean")), "scores")
+    scores = staged(mean_ratios(_grams(judged, "page_id"), staged(gram_scores(training), "ratios")), "scores")
     rated = judged.join(scores, "page_id", "left")
     held = rated.where(fold == 0)
     means = held.agg(*[F.avg(F.when(F.col(f"is_{c}") == 1, F.col("mean"))) for c in side]).first()
