@@ -206,7 +206,8 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     )
     placed = placed.groupBy("doc_id").agg(F.flatten(F.collect_list("place")).alias("places"))
     members = (
-        docs.join(placed, "doc_id")
+        # The groups' share of the documents grows with the table, so it is never broadcast.
+        docs.join(placed.hint("merge"), "doc_id")
         .mapInArrow(_members(width), "doc_id long, places array<struct<hub:long,i:long,j:long>>, members binary")
         .select("doc_id", "members", F.explode("places").alias("place"))
     )
