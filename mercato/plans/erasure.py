@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mercato.operators.quality import row_counts
 from mercato.session import table_path
 from mercato.sources.replacement import finish_replacement, replace_tables
-from mercato.sources.staging import read_table
+from mercato.sources.staging import by_month, read_table
 
 
 def _blank(df: DataFrame, key: str, keys: DataFrame, columns: list[str]) -> DataFrame:
@@ -53,6 +53,6 @@ def erase_customers(spark: SparkSession, staged: str, snapshot: str, work: str,
     in_snapshot["_manifest"] = manifest.join(left, "table_name", "left").select(
         "table_name", "schema_ddl", F.coalesce("left", "row_count").alias("row_count")
     )
-    in_staged = {"dim_customer": without(staged, "dim_customer"), "fact_orders": unlinked(staged, "fact_orders")}
+    in_staged = {"dim_customer": without(staged, "dim_customer"), "fact_orders": by_month(unlinked(staged, "fact_orders"))}
     tables = {table_path(staged, n): df for n, df in in_staged.items()}
     replace_tables(spark, work, tables | {table_path(snapshot, n): df for n, df in in_snapshot.items()})

@@ -81,6 +81,8 @@ def star_schema_build(
     report.checks += _log_rows("check", pre.collect())
 
     tables = build_star_tables(raw)
+    # The order facts are stored by month, so that a merge rewrites only the months it touches.
+    tables = tables | {name: staging.by_month(tables[name]) for name in ("fact_orders", "fact_order_items")}
     counts = {name: staging.write_table_counted(tables[name], out_root, name) for name in STAR_TABLES}
     written = {n: staging.read_table(spark, out_root, n) for n in STAR_TABLES}
 

@@ -9,7 +9,7 @@ from mercato.operators import star
 from mercato.plans.pipeline import seller_kpi_rollup
 from mercato.session import table_path
 from mercato.sources.replacement import finish_replacement, replace_tables
-from mercato.sources.staging import read_table
+from mercato.sources.staging import MONTH, by_month, read_table
 
 
 def merge_orders(spark: SparkSession, staged: str, work: str, orders: DataFrame, lines: DataFrame) -> None:
@@ -21,20 +21,31 @@ def merge_orders(spark: SparkSession, staged: str, work: str, orders: DataFrame,
     a stop, without adding a row twice. Seller, product and customer dimensions, reviews
     and payments don't depend on order rows and stay as they are. ``work`` is the folder in
     which new table versions are made ready.
+
+    Of facts stored by purchase month, only months that hold a given order, before or
+    after the merge, are written. Facts stored otherwise are written whole, by month.
     """
     finish_replacement(spark, work)
     changed = orders.select(F.col("order_id").alias("changed")).distinct()
     new_orders = star.fact_orders(orders)
+    stored = {name: spark.read.parquet(table_path(staged, name)) for name in ("fact_orders", "fact_order_items")}
+    same = F.col("order_id").eqNullSafe(F.col("changed"))
+
+    # An item has its order's purchase date, so both facts change in the same months.
+    touched: list[int] | None = None
+    if all(MONTH in df.columns for df in stored.values()):
+        before = stored["fact_orders"].join(changed, same, "left_semi").select(MONTH)
+        touched = [r[0] for r in before.union(by_month(new_orders).select(MONTH)).distinct().collect()]
 
     def merged(name: str, new_rows: DataFrame) -> DataFrame:
-        same = F.col("order_id").eqNullSafe(F.col("changed"))
-        return read_table(spark, staged, name).join(changed, same, "left_anti").unionByName(new_rows)
+        old = stored[name].where(F.col(MONTH).isin(touched)) if touched is not None else stored[name]
+        return by_month(old.drop(MONTH).join(changed, same, "left_anti").unionByName(new_rows))
 
-    all_orders = merged("fact_orders", new_orders)
     tables = {
-        "fact_orders": all_orders,
+        "fact_orders": merged("fact_orders", new_orders),
         "fact_order_items": merged("fact_order_items", star.fact_order_items(lines, new_orders)),
-        "dim_date": star.dim_date(all_orders),
+        "dim_date": star.dim_date(read_table(spark, staged, "fact_orders").join(changed, same, "left_anti").unionByName(new_orders)),
     }
-    replace_tables(spark, work, {table_path(staged, name): df for name, df in tables.items()})
+    months = {} if touched is None else {table_path(staged, name): touched for name in stored}
+    replace_tables(spark, work, {table_path(staged, name): df for name, df in tables.items()}, months)
     seller_kpi_rollup(spark, staged)

@@ -177,12 +177,13 @@ def broadcast_dim_join(spark: SparkSession, root: str) -> DataFrame:
 
 def bucketed_join(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Store items and sellers bucketed by seller_id (items sorted by purchase date in
-    each bucket) and join them bucket to bucket, with no exchange of either side."""
+    each bucket) and join them bucket to bucket, with no exchange of either side. Several
+    tasks write the bucket of a very large seller."""
     m = Marketplace(spark, root)
     buckets = buckets or _parts(m)
     db, _ = _fresh_database(spark, "bucketed_join")
-    L.write_bucketed(m.fact_order_items, f"{db}.fact_order_items", "seller_id", buckets, "purchase_date")
-    L.write_bucketed(m.dim_seller, f"{db}.dim_seller", "seller_id", buckets)
+    L.write_by_keys(m.fact_order_items, f"{db}.fact_order_items", "seller_id", "purchase_date", buckets)
+    L.write_by_keys(m.dim_seller, f"{db}.dim_seller", "seller_id", "seller_id", buckets)
     items = spark.table(f"{db}.fact_order_items")
     sellers = spark.table(f"{db}.dim_seller")
     j = items.join(sellers.hint("merge"), "seller_id", "inner")

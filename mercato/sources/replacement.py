@@ -10,22 +10,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.sources.staging import MONTH, writer
 from mercato.streaming.upsert import ensure_table
 
-PENDING_SCHEMA = "new_version string, path string"
+PENDING_SCHEMA = "new_version string, path string, months array<int>"
 
 
-def replace_tables(spark: SparkSession, work: str, tables: dict[str, DataFrame]) -> None:
-    """Replace the Parquet table at each path by its DataFrame, which may read any of them."""
-    moves = [(f"{work}/new-{i}", path) for i, path in enumerate(tables)]
-    for new_version, path in moves:
-        tables[path].write.mode("overwrite").parquet(new_version)
+def replace_tables(
+    spark: SparkSession, work: str, tables: dict[str, DataFrame], months: dict[str, list[int]] | None = None
+) -> None:
+    """Replace the Parquet table at each path by its DataFrame, which may read any of them.
+
+    For a path among ``months``, a table stored by purchase month, the DataFrame holds the
+    new rows of those months only, and the other months' files stay untouched.
+    """
+    moves = [(f"{work}/new-{i}", path, (months or {}).get(path)) for i, path in enumerate(tables)]
+    for new_version, path, _ in moves:
+        writer(tables[path]).parquet(new_version)
     spark.createDataFrame(moves, PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{work}/pending")
     finish_replacement(spark, work)
 
 
 def finish_replacement(spark: SparkSession, work: str) -> None:
     """Copy the new versions that an earlier, stopped replacement had ready."""
-    for new_version, path in ensure_table(spark, f"{work}/pending", PENDING_SCHEMA).collect():
-        spark.read.parquet(new_version).write.mode("overwrite").parquet(path)
+    for new_version, path, months in ensure_table(spark, f"{work}/pending", PENDING_SCHEMA).collect():
+        if months is None:
+            _copy(spark.read.parquet(new_version), path)
+        else:
+            _copy_months(spark, new_version, path, months)
     spark.createDataFrame([], PENDING_SCHEMA).write.mode("overwrite").parquet(f"{work}/pending")
+
+
+def _copy(df: DataFrame, path: str) -> None:
+    # Rows of a month stay together on the way, for few files.
+    writer(df.hint("rebalance", MONTH) if MONTH in df.columns else df).parquet(path)
+
+
+def _copy_months(spark: SparkSession, new_version: str, path: str, months: list[int]) -> None:
+    schema = spark.read.parquet(path).schema
+    rows = spark.read.schema(schema).parquet(new_version)
+    filled = {r[0] for r in rows.select(MONTH).distinct().collect()}
+    writer(rows.hint("rebalance", MONTH)).option("partitionOverwriteMode", "dynamic").parquet(path)
+    # A month whose last row has gone is replaced by an empty one.
+    for month in set(months) - filled:
+        rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import table_path
 
+# Parts a table by purchase month in storage: 202205, or 0 without a purchase date.
+MONTH = "_purchase_month"
+
+
+def by_month(df: DataFrame) -> DataFrame:
+    """``df`` with the month of its ``purchase_date``, by which the functions here store it.
+
+    Rows meet by month before they are written, in parts of an even size.
+    """
+    day = F.col("purchase_date")
+    return df.withColumn(MONTH, F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))).hint("rebalance", MONTH)
+
+
+def writer(df: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
+    """A writer that keeps each month of :func:`by_month` in a folder of its own."""
+    w = df.write.mode(mode)
+    return w.partitionBy(MONTH) if MONTH in df.columns else w
+
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
     """Write ``df`` as the Parquet table ``<root>/<name>.parquet``; by default an
     existing table of that name is replaced. Returns the table path."""
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    writer(df, mode).parquet(path)
     return path
 
 
@@ -24,7 +41,7 @@ def write_table_counted(df: DataFrame, root: str, name: str, mode: str = "overwr
     """Write ``df`` like :func:`write_table` and return the rows written, observed
     during the write itself, so the table is not read again to count it."""
     obs = Observation(f"rows-{name}-{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(table_path(root, name))
+    writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), mode).parquet(table_path(root, name))
     return int(obs.get["rows"])
 
 
@@ -34,8 +51,8 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str = "t
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the staged Parquet table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read the staged Parquet table ``name`` under ``root``, however it is stored."""
+    return spark.read.parquet(table_path(root, name)).drop(MONTH)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

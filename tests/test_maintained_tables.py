@@ -20,7 +20,7 @@ from mercato.plans.erasure import erase_customers
 from mercato.plans.staged_refresh import merge_orders
 from mercato.schemas import STAR_TABLES
 from mercato.sources import replacement
-from mercato.sources.staging import read_table, write_table
+from mercato.sources.staging import MONTH, by_month, read_table, write_table
 from tests import golden
 
 
@@ -110,6 +110,41 @@ def test_merged_orders_equal_a_full_build_also_after_a_stop(spark, raw, tmp_path
             assert rows(read_table(spark, staged, name)) == rows(read_table(spark, full, name)), name
 
 
+def test_a_merge_writes_only_the_months_it_touches(spark, raw, tmp_path, monkeypatch):
+    staged, full, work = (str(tmp_path / n) for n in ("staged", "full", "work"))
+    headers, facts = raw["order_headers"], ("fact_orders", "fact_order_items")
+    # In the staged build, o5 was bought in a month of its own, which the merge must empty.
+    bought = F.when(F.col("order_id") == "o5", F.lit("2017-11-05 10:00:00").cast("timestamp_ntz")).otherwise(F.col("order_purchase_timestamp"))
+    for folder, orders in ((staged, headers.withColumn("order_purchase_timestamp", bought)), (full, headers)):
+        for name, df in star.build_star(raw | {"order_headers": orders}).items():
+            write_table(by_month(df) if name in facts else df, folder, name)
+        P.seller_kpi_rollup(spark, folder)
+
+    def files(name):
+        return {f.parent.name: {g.name for g in f.parent.glob("*.parquet")} for f in (tmp_path / "staged" / f"{name}.parquet").glob("*/*.parquet")}
+
+    before = {name: files(name) for name in facts}
+    batch = headers.where("order_id = 'o5'")
+    now = batch.select(F.date_format("order_purchase_timestamp", "yyyyMM")).first()[0]
+    touched = {f"{MONTH}=201711", f"{MONTH}={now}"}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(replacement, "_copy", stop)  # Once the facts are copied, but not the calendar.
+        with pytest.raises(RuntimeError):
+            merge_orders(spark, staged, work, batch, raw["order_lines"])
+    for orders in (batch, batch, batch.limit(0)):
+        merge_orders(spark, staged, work, orders, raw["order_lines"])
+        for name in [*STAR_TABLES, "seller_kpis"]:
+            assert rows(read_table(spark, staged, name)) == rows(read_table(spark, full, name)), name
+    for name in facts:
+        after = files(name)
+        assert len(before[name].keys() - touched) > 0
+        assert {m: f for m, f in after.items() if m not in touched} == {m: f for m, f in before[name].items() if m not in touched}
+
+
 def test_erased_customers_leave_every_table(spark, raw, tmp_path):
     exports, staged, snapshot, work = (str(tmp_path / n) for n in ("raw", "staged", "snapshot", "work"))
     person = F.when(F.col("customer_id") == "c2", "u2").otherwise("u1")
