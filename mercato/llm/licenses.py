@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +44,23 @@ def detections(text: str, ordered: list[Rule]) -> list[tuple[int, int, str, int]
             present[rule.keyword] = rule.keyword in text
         if present[rule.keyword]:
             hits += [(m.start(), m.end(), rule.label, rule.priority) for m in rule.pattern.finditer(text)]
-    hits = sorted(set(hits), key=lambda h: (-h[3], h[0] - h[1], h[0], h[2]))
+    return unsuppressed(hits)
+
+
+def unsuppressed(hits: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str, int]]:
+    """The detections that lie in none of higher priority and in no longer one of the same."""
     kept: list[tuple[int, int, str, int]] = []
-    reach: list[tuple[int, int]] = []
-    for hit in hits:
-        if not any(a <= hit[0] and hit[1] <= b for a, b in reach):
-            kept.append(hit)
-            reach.append(hit[:2])
+    # Places of kept detections, without those inside others: both ends grow along the lists.
+    starts: list[int] = []
+    ends: list[int] = []
+    for hit in sorted(set(hits), key=lambda h: (-h[3], h[0] - h[1], h[0], h[2])):
+        start, end = hit[:2]
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append(hit)
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return sorted(kept)
 
 

@@ -1,4 +1,5 @@
-"""Scores of the URL model, the quality classifier and the packing index, worked out plainly.
+"""Scores of the URL model, the quality classifier and the packing index, and the licence
+detections that count, worked out plainly.
 
 All texts and URLs are made up for the tests.
 """
@@ -13,6 +14,8 @@ import numpy as np
 import pytest
 
 from mercato.llm import packing, url_filter
+from mercato.llm.license_rules import rules
+from mercato.llm.licenses import detections, normalised, unsuppressed
 from mercato.llm.quality import BUCKETS, STATISTICS, FactorisationMachine
 
 
@@ -82,3 +85,39 @@ def test_margins_equal_the_sum_over_all_pairs():
         for at, (i, x) in enumerate(features):
             expected += sum(machine.weights[i, 1:] @ machine.weights[j, 1:] * x * y for j, y in features[:at])
         assert margin == pytest.approx(expected)
+
+
+def test_suppression_equals_comparing_all_detections():
+    rng = random.Random(4)
+    for _ in range(300):
+        hits = []
+        for label in rng.choices("abc", k=rng.randint(0, 25)):
+            start = rng.randrange(30)
+            hits.append((start, start + rng.randint(1, 12), label, rng.choice((10, 20, 30))))
+        kept: list[tuple] = []
+        for h in sorted(set(hits), key=lambda h: (-h[3], h[0] - h[1], h[0], h[2])):
+            if all(h[0] < k[0] or k[1] < h[1] for k in kept):
+                kept.append(h)
+        assert unsuppressed(hits) == sorted(kept)
+
+
+# Notices in the words of their licences, each with the label that it must get.
+NOTICES = {
+    "Apple Public Source License Version 2.0": "apsl-2.0",
+    "Community Data License Agreement - Permissive - Version 2.0": "cdla-permissive-2.0",
+    "CERN Open Hardware Licence Version 2 - Strongly Reciprocal": "cern-ohl-s-2.0",
+    "Copying and distribution of this file, with or without modification, are permitted in any medium without royalty": "fsfap",
+    "The OpenLDAP Public License Version 2.8": "openldap-2.8",
+    "CreativeML Open RAIL-M": "openrail",
+    "Licence Ouverte / Open Licence version 2.0 Etalab": "etalab-2.0",
+    "Licence Libre du Québec – Réciprocité": "liliq",
+    "GCC Runtime Library Exception, version 3.1": "gcc-exception-3.1",
+    "Meta Llama 3 Community License Agreement": "llama-community",
+    "Creative Commons Attribution 3.0 IGO": "cc-by-igo-3.0",
+    "wxWindows Library Licence, Version 3.1": "wxwindows",
+}
+
+
+@pytest.mark.parametrize("notice", NOTICES)
+def test_notices_get_their_most_exact_label(notice):
+    assert [d[2] for d in detections(normalised(f"Made up: {notice}.")[0], rules())] == [NOTICES[notice]]
