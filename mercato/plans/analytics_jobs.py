@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import analytics as A
+from mercato.operators.delays import late_delivery_causes as late_causes
 from mercato.plans.inputs import Marketplace
 from mercato.plans.star_jobs import with_star
 
@@ -134,6 +135,20 @@ HAVING COUNT(order_delivered_customer_date) = 0
 """
 
 
+LATE_DELIVERY_CAUSES_SQL = """
+WITH late AS (SELECT order_id, MIN(order_purchase_timestamp) AS bought, MAX(order_delivered_carrier_date) AS handed,
+                     MAX(order_delivered_customer_date) AS arrived, MAX(order_estimated_delivery_date) AS promised
+              FROM order_headers GROUP BY order_id HAVING arrived > promised),
+limits AS (SELECT order_id, seller_id, MAX(shipping_limit_date) AS due FROM order_lines WHERE seller_id IS NOT NULL GROUP BY ALL),
+states AS (SELECT seller_id, MIN(seller_state) AS seller_state FROM merchants GROUP BY seller_id)
+SELECT CAST(date_trunc('month', bought) AS DATE) AS month, seller_state,
+       CASE WHEN handed IS NULL OR due IS NULL THEN 'unknown' WHEN handed <= due THEN 'carrier'
+            WHEN epoch(handed) - epoch(due) >= epoch(arrived) - epoch(promised) THEN 'seller' ELSE 'both' END AS cause,
+       COUNT(*) AS late_deliveries, AVG(date_diff('day', CAST(promised AS DATE), CAST(arrived AS DATE))) AS avg_days_late
+FROM late JOIN limits USING (order_id) LEFT JOIN states USING (seller_id)
+GROUP BY ALL
+"""
+
 SELLER_SHIPPING_SLA_SQL = """
 SELECT l.seller_id, COUNT(*) AS handed_lines,
        SUM(CASE WHEN h.order_delivered_carrier_date > l.shipping_limit_date THEN 1 ELSE 0 END) AS late_handovers,
@@ -232,5 +247,10 @@ def seller_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_shipping_sla(m.raw("order_lines"), m.raw("order_headers"))
 
 
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    m = Marketplace(spark, root)
+    return late_causes(m.raw("order_headers"), m.raw("order_lines"), m.raw("merchants"))
+
+
 def seller_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_cohort_activity(Marketplace(spark, root).fact_order_items)

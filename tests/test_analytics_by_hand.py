@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import analytics as A
 from mercato.operators import star
+from mercato.operators.delays import late_delivery_causes
 from tests import golden
 
 D = Decimal
@@ -111,3 +112,28 @@ def test_late_handovers(raw):
     handed = F.when(F.col("order_id") != "o5", at("2018-01-03 00:00:00"))
     headers = raw["order_headers"].withColumn("order_delivered_carrier_date", handed)
     assert found(A.seller_shipping_sla(lines, headers)) == {("s1", 3, 2, 2 / 3), ("s2", 2, 1, 0.5), ("s3", 1, 1, 1.0)}
+
+
+def test_causes_of_late_deliveries(spark, raw):
+    promised = dt.datetime(2018, 1, 10)
+
+    def day(n):
+        return None if n is None else promised + dt.timedelta(days=n)
+
+    # Order, hand-over and arrival, in days from the promised date; each part is due two days before it.
+    orders = [("a", -3, 2), ("b", -2, 2), ("c", -1, 2), ("d", 0, 2), ("e", 1, 2), ("f", None, 2), ("g", 1, 0), ("h", 0, None)]
+    cols = ["order_id", "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    headers = spark.createDataFrame(
+        [(o, day(-9), day(handed), day(arrived)) for o, handed, arrived in orders],
+        f"{cols[0]} string, " + ", ".join(f"{c} timestamp_ntz" for c in cols[1:]),
+    ).withColumn("order_estimated_delivery_date", F.lit(promised).cast("timestamp_ntz"))
+    lines = [(o, "s1", day(due)) for o, *_ in orders for due in (-4, -2)] + [("a", "s9", day(-4)), ("b", None, day(-2)), ("c", "s2", None)]
+    lines = spark.createDataFrame(lines, "order_id string, seller_id string, shipping_limit_date timestamp_ntz")
+    assert found(late_delivery_causes(headers, lines, raw["merchants"])) == {
+        (JAN, "SP", "carrier", 2, 2.0),
+        (JAN, "SP", "both", 1, 2.0),
+        (JAN, "SP", "seller", 2, 2.0),
+        (JAN, "SP", "unknown", 1, 2.0),
+        (JAN, None, "both", 1, 2.0),
+        (JAN, "RJ", "unknown", 1, 2.0),
+    }
