@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import alarms, delays
 from mercato.operators import analytics as A
-from mercato.operators.delays import late_delivery_causes as late_causes
 from mercato.plans.inputs import Marketplace
 from mercato.plans.star_jobs import with_star
 
@@ -149,6 +149,20 @@ FROM late JOIN limits USING (order_id) LEFT JOIN states USING (seller_id)
 GROUP BY ALL
 """
 
+SELLER_SALES_ALARMS_SQL = """
+WITH bought AS (SELECT order_id, MIN(order_purchase_timestamp) AS bought FROM order_headers GROUP BY order_id),
+counts AS (SELECT seller_id, CAST(date_trunc('week', bought) AS DATE) AS week, COUNT(DISTINCT order_id) AS orders
+           FROM order_lines JOIN bought USING (order_id) WHERE seller_id IS NOT NULL GROUP BY ALL),
+span AS (SELECT CAST(date_trunc('week', MAX(bought)) AS DATE) - 7 AS last FROM bought),
+every AS (SELECT seller_id, CAST(unnest(generate_series(MIN(week), (SELECT last FROM span), INTERVAL 7 DAY)) AS DATE) AS week
+          FROM counts GROUP BY seller_id),
+dense AS (SELECT seller_id, week, COALESCE(orders, 0) AS orders FROM every LEFT JOIN counts USING (seller_id, week)),
+sums AS (SELECT *, COUNT(*) OVER w AS n, AVG(orders) OVER w AS usual, SUM(orders) OVER w AS total, SUM(orders * orders) OVER w AS squares
+         FROM dense WINDOW w AS (PARTITION BY seller_id ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT seller_id, week, CASE WHEN orders > usual THEN 'surge' ELSE 'drop' END AS kind, orders, usual AS usual_orders
+FROM sums WHERE n = 8 AND power(8 * orders - total, 2) > 9 * greatest(8 * squares - total * total, 8 * total, 64)
+"""
+
 SELLER_SHIPPING_SLA_SQL = """
 SELECT l.seller_id, COUNT(*) AS handed_lines,
        SUM(CASE WHEN h.order_delivered_carrier_date > l.shipping_limit_date THEN 1 ELSE 0 END) AS late_handovers,
@@ -249,7 +263,12 @@ def seller_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
 
 def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
     m = Marketplace(spark, root)
-    return late_causes(m.raw("order_headers"), m.raw("order_lines"), m.raw("merchants"))
+    return delays.late_delivery_causes(m.raw("order_headers"), m.raw("order_lines"), m.raw("merchants"))
+
+
+def seller_sales_alarms(spark: SparkSession, root: str) -> DataFrame:
+    m = Marketplace(spark, root)
+    return alarms.seller_sales_alarms(m.raw("order_headers"), m.raw("order_lines"))
 
 
 def seller_cohort_activity(spark: SparkSession, root: str) -> DataFrame:

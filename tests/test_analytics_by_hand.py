@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import analytics as A
 from mercato.operators import star
+from mercato.operators.alarms import seller_sales_alarms
 from mercato.operators.delays import late_delivery_causes
 from tests import golden
 
@@ -137,3 +138,23 @@ def test_causes_of_late_deliveries(spark, raw):
         (JAN, None, "both", 1, 2.0),
         (JAN, "RJ", "unknown", 1, 2.0),
     }
+
+
+def test_weeks_out_of_a_sellers_usual_range(spark):
+    monday = dt.datetime(2018, 1, 1)
+    # Orders per week. The second seller starts late and has too few weeks; the third sells little.
+    weekly = {"s1": [20] * 8 + [20, 34, 0, 20, 5], "s2": [0] * 6 + [9] * 6 + [90], "s3": [0, 1, 0, 0, 0, 0, 0, 0, 0, 3, 4, 0, 0]}
+    sales = [(f"{s}-{w}-{i}", s, monday + dt.timedelta(weeks=w, hours=i)) for s, n in weekly.items() for w, k in enumerate(n) for i in range(k)]
+    headers = spark.createDataFrame([(o, t) for o, _, t in sales] * 2, "order_id string, order_purchase_timestamp timestamp_ntz")
+    lines = spark.createDataFrame([(o, s) for o, s, _ in sales] * 2 + [("s1-0-0", None)], "order_id string, seller_id string")
+
+    def week(n):
+        return (monday + dt.timedelta(weeks=n)).date()
+
+    # The last week isn't over. After the surge of week 9, 20 orders less are still a drop.
+    assert found(seller_sales_alarms(headers, lines)) == {
+        ("s1", week(9), "surge", 34, 20.0),
+        ("s1", week(10), "drop", 0, 21.75),
+        ("s3", week(10), "surge", 4, 3 / 8),
+    }
+    assert seller_sales_alarms(headers.limit(0), lines).count() == 0

@@ -24,6 +24,7 @@ CASES = {
     "overdue_open_orders": (AJ.overdue_open_orders, AJ.OVERDUE_OPEN_ORDERS_SQL),
     "seller_shipping_sla": (AJ.seller_shipping_sla, AJ.SELLER_SHIPPING_SLA_SQL),
     "late_delivery_causes": (AJ.late_delivery_causes, AJ.LATE_DELIVERY_CAUSES_SQL),
+    "seller_sales_alarms": (AJ.seller_sales_alarms, AJ.SELLER_SALES_ALARMS_SQL),
     "seller_cohort_activity": (AJ.seller_cohort_activity, AJ.SELLER_COHORT_ACTIVITY_SQL),
 }
 
