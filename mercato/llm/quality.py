@@ -1,4 +1,5 @@
-"""Quality classifier: a factorisation machine over hashed words and text statistics.
+"""Quality classifier: a factorisation machine over hashed words, text statistics and the
+length that a document's metadata state.
 
 Each pair of features interacts through the product of two short vectors. The sum over
 all pairs is half of (sum of vectors) squared less the sum of squared vectors, so scoring
@@ -25,13 +26,13 @@ for _row, _bytes in enumerate(
     (range(65, 91), range(48, 58), [b for b in range(33, 127) if not chr(b).isalnum()], [10], range(128, 256))
 ):
     _CLASSES[_row, list(_bytes)] = 1
-STATISTICS = len(_CLASSES) + 6
+STATISTICS = len(_CLASSES) + 7
 
 
 class Features:
     """Sparse features of a batch: text ``i`` has entries ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, stated_chars: np.ndarray):
         n = len(words.bounds) - 1
         count = np.diff(words.bounds)
         owner = np.repeat(np.arange(n), count)
@@ -51,10 +52,31 @@ class Features:
         same = np.zeros(len(words.hashes))
         same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
         self.statistics = np.stack(
-            [*shares, np.log1p(size), np.log1p(count), size / some, distinct / some, most / some, _sums(same, words.bounds) / some], axis=1
+            [
+                *shares,
+                np.log1p(size),
+                np.log1p(count),
+                size / some,
+                distinct / some,
+                most / some,
+                _sums(same, words.bounds) / some,
+                np.log1p(stated_chars),
+            ],
+            axis=1,
         )
 
 
+def _with_stated_chars(docs: DataFrame) -> DataFrame:
+    """``docs`` with one column more at the end: n_chars, or the text's length where that is missing."""
+    chars = [F.col("n_chars").try_cast("long")] if "n_chars" in docs.columns else []
+    stated = F.coalesce(*chars, F.char_length("text").cast("long"), F.lit(0).cast("long"))
+    return docs.select("*", F.greatest(stated, F.lit(0)).alias("_stated_chars"))
+
+
+def _features(reader: WordReader, batch: pa.RecordBatch) -> Features:
+    return Features(reader.read(batch.column("text")), batch.columns[-1].to_numpy(zero_copy_only=False))
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of each stretch between two bounds, along the first axis."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
@@ -115,7 +137,7 @@ def _encoded(batches):
     """Features of labelled texts as one row each, for training."""
     reader = WordReader(lower=False)
     for batch in portions(batches):
-        f = Features(reader.read(batch.column("text")))
+        f = _features(reader, batch)
         cut = list(zip(f.bounds[:-1], f.bounds[1:], strict=True))
         yield pa.RecordBatch.from_arrays(
             [
@@ -132,7 +154,7 @@ def _scores(model: FactorisationMachine, batches):
     """Small batches with the scores of their texts."""
     reader = WordReader(lower=False)
     for batch in portions(batches):
-        f = Features(reader.read(batch.column("text")))
+        f = _features(reader, batch)
         margin, _ = model.margin(f.index, f.value, f.bounds, model.scaled(f.statistics))
         yield batch, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
@@ -148,7 +170,8 @@ def _scored(model: FactorisationMachine):
 def _accepted(model: FactorisationMachine):
     def run(batches):
         for part, score in _scores(model, batches):
-            yield part.filter(pa.array(score >= ACCEPT))
+            kept = part.filter(pa.array(score >= ACCEPT))
+            yield pa.RecordBatch.from_arrays(kept.columns[:-1], names=kept.schema.names[:-1])
 
     return run
 
@@ -162,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> Fact
     """
     chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    texts = _with_stated_chars(docs).select("doc_id", "text", "_stated_chars").join(F.broadcast(chosen), "doc_id")
+    texts = texts.select("label", "text", "_stated_chars")
     rows = texts.mapInArrow(_encoded, "label int, index binary, value binary, statistics binary").toArrow()
     if not rows.num_rows:
         return FactorisationMachine(np.zeros(STATISTICS), np.ones(STATISTICS))
@@ -187,18 +211,23 @@ def _trained(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Factorisat
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose texts score 0.7 or more."""
-    return docs.mapInArrow(_accepted(_trained(docs, labels, sample_rows)), docs.schema)
+    return _with_stated_chars(docs).mapInArrow(_accepted(_trained(docs, labels, sample_rows)), docs.schema)
+
+
+def with_scores(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """The score of every text: (doc_id, score)."""
+    texts = _with_stated_chars(docs).select("doc_id", "text", "_stated_chars")
+    return texts.mapInArrow(_scored(model), "doc_id long, score double")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> DataFrame:
     """Score every text from 0 to 1; higher means that label 1 is likelier.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and quality. Only the text is looked
-    at. Returns (doc_id, held_out, score, predicted): predicted is 1 from a score of 0.7.
+    ``docs`` needs doc_id and text, ``labels`` doc_id and quality. Only the text and,
+    where there is one, its n_chars are looked at. Returns (doc_id, held_out, score, predicted): predicted is 1 from a score of 0.7.
     Null texts are scored as empty ones.
     """
-    model = _trained(docs, labels, sample_rows)
-    scored = docs.select("doc_id", "text").mapInArrow(_scored(model), "doc_id long, score double")
+    scored = with_scores(docs, _trained(docs, labels, sample_rows))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")
     )

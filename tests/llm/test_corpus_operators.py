@@ -20,7 +20,7 @@ from mercato.llm.chat import conversation_digests
 from mercato.llm.fm_index import earliest_owner
 from mercato.llm.license_rules import rules
 from mercato.llm.licenses import detections, license_summary, normalised
-from mercato.llm.quality import score_quality
+from mercato.llm.quality import score_quality, train, with_scores
 from mercato.llm.sharding import permuted, shuffled_shards
 from mercato.llm.tokens import TextTokenizer
 from mercato.llm.url_filter import filter_urls
@@ -305,3 +305,10 @@ def test_quality_on_held_out_labels(spark, empty):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.97
     assert scored.count() == docs.count()
     assert score_quality(empty, labels).count() == 0
+    # The stated length counts; where it is missing or no number, the text's own stands in.
+    few = docs.where("doc_id < 40 AND text IS NOT NULL")
+    own = few.withColumn("n_chars", F.char_length("text").cast("long"))
+    forms = [own, few.drop("n_chars"), few.withColumn("n_chars", F.lit("unknown")), own.withColumn("n_chars", F.lit(10**9))]
+    model = train(docs, labels.withColumnRenamed("quality", "label"), 500)
+    scores = [{r.doc_id: r.score for r in with_scores(f, model).collect()} for f in forms]
+    assert scores[0] == scores[1] == scores[2] != scores[3]
