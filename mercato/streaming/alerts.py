@@ -6,53 +6,51 @@ needs no further message about that order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from mercato.functions.columns import event_time, normalized_status, wall_micros, wall_time
+from mercato.functions.columns import event_time, normalized_status, wall_micros
 from mercato.streaming.jobs import run_stream
-from mercato.streaming.upsert import create_keyed_table, latest_version_per_key, read_keyed_table, upsert_and_compact
-
-# Times are microseconds; NEVER stands for a missing delivery and -NEVER for a missing promise.
-NEVER = 2**62
-STATE = "promised long, delivered long, cancelled boolean, shown string, passed boolean"
-CHANGES = "order_id string, promised long, resolved long, raised boolean"
-ALERTS = "order_id string, promised_at timestamp_ntz, resolved_at timestamp_ntz, raised boolean"
-LATEST = latest_version_per_key(["order_id"])
+from mercato.streaming.upsert import BATCH, Pick, create_keyed_table, read_keyed_table, upsert_and_compact
+
+# What is known of an order: ``passed`` is the latest promised date that the clock has passed.
+KNOWN = (
+    "order_id string, promised_at timestamp_ntz, delivered_at timestamp_ntz, cancelled boolean, "
+    "passed timestamp_ntz, sent_at timestamp_ntz"
+)
 NO_ALERT_STATUSES = ("canceled", "unavailable")
 
 
-def follow_order(keep_micros: int):
-    """The state function: a row whenever the order's alert appears, changes or is withdrawn."""
-
-    def run(key: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        promised, delivered, cancelled, shown, passed = state.get if state.exists else (-NEVER, NEVER, False, "", False)
-        if state.hasTimedOut and passed:
-            state.remove()
-            return
-        clock = latest = state.getCurrentWatermarkMs() * 1000
-        for m in () if state.hasTimedOut else messages:
-            promised = max(promised, int(m.promised.max()))
-            delivered = min(delivered, int(m.delivered.min()))
-            cancelled = bool(cancelled or m.cancelled.any())
-            latest = max(latest, int(m.sent.max()))
-        passed = promised < clock
-        due = passed and promised > -NEVER and delivered > promised and not cancelled
-        now = f"{promised} {delivered}" if due else ""
-        state.update((promised, delivered, cancelled, now, passed))
-        # First the promised date; once it is past, the time to forget the order.
-        state.setTimeoutTimestamp(max((latest + keep_micros if passed else promised) // 1000, clock // 1000 + 1))
-        if now != shown:
-            resolved = pd.array([delivered if due and delivered < NEVER else None], "Int64")
-            yield pd.DataFrame({"order_id": [key[0]], "promised": [promised], "resolved": resolved, "raised": [due]})
-
-    return run
+def known_of_orders(rows: DataFrame) -> DataFrame:
+    """One row per order from any number of them; repeats and their sequence change nothing."""
+    return rows.groupBy("order_id").agg(
+        F.max("promised_at").alias("promised_at"),
+        F.min("delivered_at").alias("delivered_at"),
+        F.bool_or("cancelled").alias("cancelled"),
+        F.max("passed").alias("passed"),
+        F.max("sent_at").alias("sent_at"),
+        *[F.max(c).alias(c) for c in rows.columns if c == BATCH],
+    )
+
+
+def _overdue() -> Column:
+    """Orders whose latest promised date has passed without a delivery."""
+    late = F.col("delivered_at").isNull() | (F.col("delivered_at") > F.col("promised_at"))
+    return (F.col("passed") >= F.col("promised_at")) & late & ~F.col("cancelled")
+
+
+def remembered_orders(keep_days: int) -> Pick:
+    """:func:`known_of_orders` without orders that were silent for ``keep_days`` and have no alert."""
+
+    def pick(rows: DataFrame) -> DataFrame:
+        since = F.col("latest") - F.make_dt_interval(F.lit(keep_days))
+        recent = F.greatest("sent_at", "promised_at") >= since
+        orders = known_of_orders(rows).crossJoin(F.broadcast(rows.agg(F.max("sent_at").alias("latest"))))
+        return orders.where(F.coalesce(recent, F.lit(True)) | F.coalesce(_overdue(), F.lit(False))).drop("latest")
+
+    return pick
 
 
 def overdue_alerts(
@@ -64,26 +62,34 @@ def overdue_alerts(
     ``messages`` is a stream of (order_id, sent_at, order_status, promised_at, delivered_at);
     a message may leave anything but the id and ``sent_at`` null. An order's promise is its
     latest one, its delivery the earliest. Cancelled and unavailable orders raise no alert,
-    and one raised before is withdrawn. Repeated messages change nothing. An order is
-    forgotten ``keep_days`` after its last message. Alerts are kept in the keyed table ``out``.
+    and one raised before is withdrawn. Repeated messages change nothing. An order without
+    an alert is forgotten ``keep_days`` after its last message. What is known of the orders
+    is kept in the keyed table ``out``; the state store holds only promises yet to pass.
     """
+    promised, nothing = F.col("promised_at"), F.lit(None).cast("timestamp_ntz")
     sent = messages.select(
         "order_id",
-        event_time("sent_at").alias("at"),
-        wall_micros("sent_at").alias("sent"),
-        F.coalesce(wall_micros("promised_at"), F.lit(-NEVER)).alias("promised"),
-        F.coalesce(wall_micros("delivered_at"), F.lit(NEVER)).alias("delivered"),
+        "promised_at",
+        "delivered_at",
         F.coalesce(normalized_status("order_status").isin(*NO_ALERT_STATUSES), F.lit(False)).alias("cancelled"),
+        F.when(promised < F.col("sent_at"), promised).alias("passed"),
+        "sent_at",
+        event_time("sent_at").alias("at"),
     ).withWatermark("at", lateness)
-    follow = follow_order(keep_days * 86_400_000_000)
-    changes = sent.groupBy("order_id").applyInPandasWithState(follow, CHANGES, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    alerts = changes.select("order_id", wall_time("promised").alias("promised_at"), wall_time("resolved").alias("resolved_at"), "raised")
-    create_keyed_table(alerts.sparkSession, out, StructType.fromDDL(ALERTS))
-    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_and_compact(batch, out, batch_id, LATEST)), once)
+    # The timer: a session from the message to just after the promised date. It ends, and
+    # its row comes out, when the clock passes that date; a later promise prolongs it.
+    seconds = ((wall_micros("promised_at") - wall_micros("sent_at") + 1) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    timers = sent.where(promised >= F.col("sent_at")).groupBy("order_id", F.session_window("at", F.make_interval(secs=seconds)))
+    passed = timers.agg(F.max("promised_at").alias("passed")).select(
+        "order_id", nothing.alias("promised_at"), nothing.alias("delivered_at"), F.lit(False).alias("cancelled"), "passed", nothing.alias("sent_at")
+    )
+    create_keyed_table(messages.sparkSession, out, StructType.fromDDL(KNOWN))
+    pick = remembered_orders(keep_days)
+    writer = sent.drop("at").unionByName(passed).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return run_stream(writer.foreachBatch(lambda batch, batch_id: upsert_and_compact(known_of_orders(batch), out, batch_id, pick)), once)
 
 
 def read_overdue_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts that stand, closed ones with their delivery."""
-    alerts = read_keyed_table(spark, out, StructType.fromDDL(ALERTS), LATEST)
-    return alerts.where("raised").select("order_id", "promised_at", "resolved_at")
+    orders = read_keyed_table(spark, out, StructType.fromDDL(KNOWN), known_of_orders)
+    return orders.where(_overdue()).select("order_id", "promised_at", F.col("delivered_at").alias("resolved_at"))

@@ -73,6 +73,25 @@ def test_alerts_are_raised_by_time_alone_and_closed_on_delivery(spark, tmp_path)
         assert found == {o: (at(p), r and at(r)) for o, (p, r) in expected.items()}
 
 
+def test_alert_timers_leave_the_state_store_once_their_date_has_passed(spark, tmp_path):
+    clock = ("clock", at(10), None, None, None)
+    messages = [(f"o{i}", at(0), "shipped", at(2 + i), None) for i in range(20)]
+    stream = add(spark, f"{tmp_path}/messages", [*messages, clock], MESSAGES)
+    query = alerts.overdue_alerts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    # Dates up to the tenth day, less an hour, have passed: eight of twenty.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 12
+    assert alerts.read_overdue_alerts(spark, f"{tmp_path}/out").count() == 8
+
+
+def test_silent_orders_are_forgotten_unless_they_have_an_alert(spark):
+    def known(order, promised, delivered, passed, sent):
+        return (order, at(promised), delivered and at(delivered), False, passed and at(passed), at(sent))
+
+    rows = [known("new", 95, 94, None, 100), known("old", 5, 4, 5, 4), known("alert", 5, None, 5, 0), known("far", 200, None, None, 0)]
+    kept = alerts.remembered_orders(30)(spark.createDataFrame(rows, alerts.KNOWN))
+    assert {r.order_id for r in kept.collect()} == {"new", "alert", "far"}
+
+
 @pytest.mark.parametrize("turned", [False, True])
 def test_active_periods_do_not_depend_on_the_order_of_arrival(spark, tmp_path, turned):
     times = {"a": 0, "b": 29.9, "c": 59.9, "d": 80, "e": 109, "f": 95}
