@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators.layout import key_hashes, split_by_keys
 from mercato.operators.quality import row_counts
 from mercato.session import table_path
 from mercato.sources.replacement import finish_replacement, replace_tables
 from mercato.sources.staging import by_month, read_table
 
 
-def _blank(df: DataFrame, key: str, keys: DataFrame, columns: list[str]) -> DataFrame:
+# Parts of the erased keys, which are few next to the tables.
+KEY_PARTS = 32
+
+
+def _blank(df: DataFrame, key: str, keys: DataFrame, hashes: DataFrame, columns: list[str]) -> DataFrame:
     """``df`` with null ``columns`` in the rows whose ``key`` is among ``keys``."""
-    marked = df.join(keys.select(key, F.lit(True).alias("_blank")), key, "left")
-    return marked.select(*[F.when(F.col("_blank").isNull(), F.col(c)).alias(c) if c in columns else c for c in df.columns])
+    others, candidates = split_by_keys(df, key, hashes)
+    marked = candidates.join(keys.select(key, F.lit(True).alias("_blank")), key, "left")
+    blanked = marked.select(*[F.when(F.col("_blank").isNull(), F.col(c)).alias(c) if c in columns else c for c in df.columns])
+    return others.unionByName(blanked)
 
 
 def erase_customers(spark: SparkSession, staged: str, snapshot: str, work: str, people: DataFrame) -> None:
@@ -29,16 +36,19 @@ def erase_customers(spark: SparkSession, staged: str, snapshot: str, work: str,
     """
     finish_replacement(spark, work)
     customers = read_table(spark, snapshot, "raw_customers")
-    erased = customers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct()
+    erased = customers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct().coalesce(KEY_PARTS).persist()
+    hashes = key_hashes(erased, "customer_id").persist()
     orders = read_table(spark, snapshot, "raw_orders")
-    their_orders = orders.join(erased, "customer_id", "left_semi").select("order_id").distinct()
+    candidates = split_by_keys(orders, "customer_id", hashes)[1]
+    their_orders = candidates.join(erased, "customer_id", "left_semi").select("order_id").distinct().coalesce(KEY_PARTS).persist()
 
     def without(root: str, name: str) -> DataFrame:
         df = read_table(spark, root, name)
-        return df.join(erased, "customer_id", "left_anti").select(df.columns)
+        others, candidates = split_by_keys(df, "customer_id", hashes)
+        return others.unionByName(candidates.join(erased, "customer_id", "left_anti").select(df.columns))
 
     def unlinked(root: str, name: str) -> DataFrame:
-        return _blank(read_table(spark, root, name), "customer_id", erased, ["customer_id"])
+        return _blank(read_table(spark, root, name), "customer_id", erased, hashes, ["customer_id"])
 
     reviews = read_table(spark, snapshot, "raw_reviews")
     in_snapshot = {
@@ -46,7 +56,7 @@ def erase_customers(spark: SparkSession, staged: str, snapshot: str, work: str,
         "dim_customer": without(snapshot, "dim_customer"),
         "raw_orders": unlinked(snapshot, "raw_orders"),
         "fact_orders": unlinked(snapshot, "fact_orders"),
-        "raw_reviews": _blank(reviews, "order_id", their_orders, ["review_comment_title", "review_comment_message"]),
+        "raw_reviews": _blank(reviews, "order_id", their_orders, key_hashes(their_orders, "order_id"), ["review_comment_title", "review_comment_message"]),
     }
     manifest = read_table(spark, snapshot, "_manifest")
     left = row_counts({n: in_snapshot[n] for n in ("raw_customers", "dim_customer")}).withColumnRenamed("row_count", "left")
@@ -56,3 +66,5 @@ def erase_customers(spark: SparkSession, staged: str, snapshot: str, work: str,
     in_staged = {"dim_customer": without(staged, "dim_customer"), "fact_orders": by_month(unlinked(staged, "fact_orders"))}
     tables = {table_path(staged, n): df for n, df in in_staged.items()}
     replace_tables(spark, work, tables | {table_path(snapshot, n): df for n, df in in_snapshot.items()})
+    for kept in (erased, hashes, their_orders):
+        kept.unpersist()

@@ -42,15 +42,15 @@ def finish_replacement(spark: SparkSession, work: str) -> None:
 
 
 def _copy(df: DataFrame, path: str) -> None:
-    # Rows of a month stay together on the way, for few files.
-    writer(df.hint("rebalance", MONTH) if MONTH in df.columns else df).parquet(path)
+    # The new version's files hold a month each, so the copy's do too, without a shuffle.
+    writer(df).parquet(path)
 
 
 def _copy_months(spark: SparkSession, new_version: str, path: str, months: list[int]) -> None:
     schema = spark.read.parquet(path).schema
     rows = spark.read.schema(schema).parquet(new_version)
     filled = {r[0] for r in rows.select(MONTH).distinct().collect()}
-    writer(rows.hint("rebalance", MONTH)).option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path)
     # A month whose last row has gone is replaced by an empty one.
     for month in set(months) - filled:
         rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")

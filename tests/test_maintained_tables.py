@@ -173,6 +173,29 @@ def test_erased_customers_leave_every_table(spark, raw, tmp_path):
         assert {k: before[r["order_id"]][k] for k in r.asDict()} == r.asDict()
 
 
+def test_rows_are_told_apart_by_key_without_losing_any(spark):
+    rows = spark.range(2000).selectExpr("CASE WHEN id % 100 = 7 THEN NULL ELSE concat('k', id) END AS k", "id")
+    keys = spark.range(0, 2000, 50).selectExpr("concat('k', id) AS k")
+    others, candidates = L.split_by_keys(rows, "k", L.key_hashes(keys, "k"))
+    assert {r.id for r in candidates.collect()} >= set(range(0, 2000, 50)) and candidates.count() < 60
+    assert sorted(r.id for r in others.union(candidates).collect()) == list(range(2000))
+
+
+def test_stored_tables_shrink_hexadecimal_ids(spark, tmp_path):
+    ids = spark.range(20000).selectExpr("md5(CAST(id AS STRING)) AS order_id", "DATE'2022-01-01' AS purchase_date")
+    write_table(by_month(ids), str(tmp_path), "ids")
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 20000 * 32 * 0.7
+
+
+def test_roundtrip_report_counts_rows_with_their_repeats(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "n int, t string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (4, "y")], "n int, t string")
+    assert [row_mismatches(x, y).first()[0] for x, y in ((a, b), (a, a), (a.limit(0), a.limit(0)))] == [4, 0, 0]
+    # Rows of both sides are shuffled once, not once for each direction.
+    plan = row_mismatches(a, b)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LocalRelation") + plan.count("LogicalRDD") == 2
+
+
 def test_stored_files_follow_their_declared_keys(spark, sf0001):
     report = WJ.declared_table_layout(spark, sf0001, buckets=4).collect()
     assert len(report) == 9 and all(r["row_count"] > 0 for r in report)
