@@ -44,8 +44,8 @@ def merge_orders(spark: SparkSession, staged: str, work: str, orders: DataFrame,
     tables = {
         "fact_orders": merged("fact_orders", new_orders),
         "fact_order_items": merged("fact_order_items", star.fact_order_items(lines, new_orders)),
-        "dim_date": star.dim_date(read_table(spark, staged, "fact_orders").join(changed, same, "left_anti").unionByName(new_orders)),
     }
     months = {} if touched is None else {table_path(staged, name): touched for name in stored}
     replace_tables(spark, work, {table_path(staged, name): df for name, df in tables.items()}, months)
+    replace_tables(spark, work, {table_path(staged, "dim_date"): star.dim_date(read_table(spark, staged, "fact_orders"))})
     seller_kpi_rollup(spark, staged)
