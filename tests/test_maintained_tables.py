@@ -20,7 +20,7 @@ from mercato.plans.erasure import erase_customers
 from mercato.plans.staged_refresh import merge_orders
 from mercato.schemas import STAR_TABLES
 from mercato.sources import replacement
-from mercato.sources.staging import MONTH, by_month, read_table, write_table
+from mercato.sources.staging import MONTH, by_month, read_table, row_mismatches, write_table
 from tests import golden
 
 
